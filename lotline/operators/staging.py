@@ -164,3 +164,16 @@ def _finish_staging(staged: DataFrame, rules: RollRules, strict: bool) -> DataFr
     ).otherwise(F.col("parid")) if strict else F.col("parid")
     flagged = staged.withColumn("eligible", flag_provisional(rules) & ~coop_parent)
     return flagged.withColumn("parid", guarded_parid).select(*PROPERTY_COLUMNS)
+
+
+def provisional_flags(raw: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
+    """Per supplemental row: the provisional flag, co-op parenthood and the demoted flag."""
+    staged = type_supplemental(assign_unit_keys(_with_parent_stats(raw)))
+    coop_parent = ~is_unit("parid") & F.col("_has_units")
+    provisional = flag_provisional(rules)
+    return staged.select(
+        "parid",
+        provisional.alias("eligible_provisional"),
+        coop_parent.alias("is_coop_parent"),
+        (provisional & ~coop_parent).alias("eligible"),
+    )
