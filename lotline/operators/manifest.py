@@ -59,12 +59,13 @@ def documents(properties: DataFrame, owners: DataFrame, area_stats: DataFrame) -
     the summary and the mean value per holding; area documents the area
     statistics with the borough's name. Columns: kind, key, document.
     """
-    o = owners.select(F.col("owner_norm").alias("_on"), F.struct(*owners.columns).alias("owner"))
+    o = owners.select(F.col("owner_norm").alias("_on"), F.struct(*owners.columns).alias("owner_summary"))
     parcel_docs = properties.join(o, properties["owner_norm"] == o["_on"], "left").select(
         F.lit("parcel").alias("kind"),
         F.col("parid").alias("key"),
         F.to_json(
-            F.struct(F.struct(*properties.columns).alias("parcel"), F.col("owner")), {"ignoreNullFields": "false"}
+            F.struct(F.struct(*[properties[c] for c in properties.columns]).alias("parcel"), F.col("owner_summary")),
+            {"ignoreNullFields": "false"},
         ).alias("document"),
     )
     mean = F.when(

@@ -474,10 +474,11 @@ def throttle_requests(spark, tables_dir):
 
 def throttle_stream(spark, tables_dir):
     """The limiter run as a stream over the request log, returned from its sink."""
-    from lotline.sources.raw import table_path
     from lotline.streaming.throttle import run_throttle_stream
 
-    return run_throttle_stream(spark, table_path(tables_dir, "request_log"), shared_location(spark, "throttle"))
+    return run_throttle_stream(
+        spark, tables_dir, shared_location(spark, "throttle"), file_glob="request_log.parquet"
+    )
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]

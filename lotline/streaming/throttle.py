@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,10 @@ from pyspark.sql import types as T
 from lotline.config import DEFAULT_RULES, RollRules
 from lotline.operators.throttle import DECISION_SCHEMA, bucket_walk, client_key, throttle_requests
 
+# The Pandas functions below run on executors; ship this module's code with
+# them so workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REQUEST_LOG_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -100,7 +106,7 @@ def throttle_stream(events: DataFrame, rules: RollRules = DEFAULT_RULES) -> Data
     keyed = (
         events.withWatermark("ts", rules.late_tolerance)
         .dropDuplicatesWithinWatermark(["event_id"])
-        .select("event_id", client_key().alias("client_key"), F.unix_micros("ts").alias("ts_us"))
+        .select("event_id", "ts", client_key().alias("client_key"), F.unix_micros("ts").alias("ts_us"))
     )
     return keyed.groupBy("client_key").applyInPandasWithState(
         _bucket_state_fn(rules.rate_per_sec, rules.burst),
@@ -112,10 +118,23 @@ def throttle_stream(events: DataFrame, rules: RollRules = DEFAULT_RULES) -> Data
 
 
 def start_throttle_stream(
-    spark: SparkSession, source: str, location: str, rules: RollRules = DEFAULT_RULES, available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    location: str,
+    rules: RollRules = DEFAULT_RULES,
+    available_now: bool = True,
+    file_glob: str | None = None,
 ):
-    """Start the stream from Parquet files at ``source`` into ``location/out`` (checkpoint in ``location/checkpoint``)."""
-    events = spark.readStream.schema(REQUEST_LOG_SCHEMA).parquet(source)
+    """Start the stream over Parquet files arriving in ``source_dir``.
+
+    ``file_glob`` limits the files read (for a folder shared with other
+    tables). Output goes to ``location/out``, the checkpoint to
+    ``location/checkpoint``.
+    """
+    reader = spark.readStream.schema(REQUEST_LOG_SCHEMA).option("maxFilesPerTrigger", 1)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    events = reader.parquet(source_dir)
     writer = (
         throttle_stream(events, rules)
         .writeStream.format("parquet")
@@ -139,9 +158,13 @@ def drain(spark: SparkSession, log: DataFrame, location: str, rules: RollRules =
     return emitted.unionByName(tail)
 
 
-def run_throttle_stream(spark: SparkSession, source: str, location: str, rules: RollRules = DEFAULT_RULES) -> DataFrame:
-    """Run the stream over everything at ``source`` and return every decision."""
-    query = start_throttle_stream(spark, source, location, rules, available_now=True)
+def run_throttle_stream(
+    spark: SparkSession, source_dir: str, location: str, rules: RollRules = DEFAULT_RULES, file_glob: str | None = None
+) -> DataFrame:
+    """Run the stream over everything now in ``source_dir`` and return every decision."""
+    query = start_throttle_stream(spark, source_dir, location, rules, available_now=True, file_glob=file_glob)
     query.awaitTermination()
-    log = spark.read.schema(REQUEST_LOG_SCHEMA).parquet(source)
-    return drain(spark, log, location, rules)
+    reader = spark.read.schema(REQUEST_LOG_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return drain(spark, reader.parquet(source_dir), location, rules)
