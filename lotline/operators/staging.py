@@ -42,8 +42,9 @@ def union_sources(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def _blank_last(c: str) -> list:
+    # Blanks (empty or null) after every value; between two blanks, empty first.
     col = F.col(c)
-    return [(col.isNull() | (col == "")).asc(), col.asc()]
+    return [(col.isNull() | (col == "")).asc(), col.asc_nulls_last()]
 
 
 def assign_unit_keys(raw: DataFrame, strict: bool = True) -> DataFrame:
