@@ -39,19 +39,39 @@ def collapse_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_(c), f"{WS_CLASS}+", " ")
 
 
-def owner_key(c: Column | str, placeholders=OWNER_PLACEHOLDERS) -> Column:
-    """Normalised owner key of a raw owner spelling, or null for no owner.
+def owner_text(c: Column | str) -> Column:
+    """Owner spelling normalised to its key text (before placeholders are removed).
 
     Steps, in this order: null as empty, trim spaces, upper-case, collapse
     white-space runs, drop a trailing run of commas, dots and white space.
-    Empty results and placeholder spellings mean no owner.
     """
     v = F.trim(F.coalesce(col_(c), F.lit("")))
     v = collapse_ws(F.upper(v))
-    v = F.regexp_replace(v, f"(?:[,.]|{WS_CLASS})+\\z", "")
+    return F.regexp_replace(v, f"(?:[,.]|{WS_CLASS})+\\z", "")
+
+
+def key_or_null(v: Column | str, placeholders=OWNER_PLACEHOLDERS) -> Column:
+    """Empty text and placeholder spellings mean no owner."""
+    v = col_(v)
     return F.when((v == "") | v.isin(*placeholders), F.lit(None).cast("string")).otherwise(v)
 
 
+def owner_key(c: Column | str, placeholders=OWNER_PLACEHOLDERS) -> Column:
+    """Normalised owner key of a raw owner spelling, or null for no owner.
+
+    In wide projections prefer :func:`with_owner_key`, which computes the
+    text once per row.
+    """
+    return key_or_null(owner_text(c), placeholders)
+
+
+def with_owner_key(df, source: str, target: str = "owner_norm"):
+    """Adds the owner key of ``source``, normalising each row's text once."""
+    return df.withColumn("_owner_text", owner_text(source)).withColumn(
+        target, key_or_null("_owner_text")
+    ).drop("_owner_text")
+
+
 def display_address(housenum: Column | str, street: Column | str, apt: Column | str) -> Column:
     """``<house> <street>[, APT <apt>]``, upper-case and single-spaced; never null.
 

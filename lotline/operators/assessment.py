@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotline.config import DEFAULT_RULES, RollRules
 from lotline.functions.parcels import guard_unique, spread_null_key
-from lotline.functions.text import blank_to_null, display_address, owner_key
+from lotline.functions.text import blank_to_null, display_address, key_or_null, owner_text
 from lotline.functions.text import strict_number as parse_number
 from lotline.operators.staging import PROPERTY_COLUMNS
 
@@ -33,14 +33,18 @@ ASSESSMENT_COLUMNS = (
 
 
 def _trim_space_tab(c):
-    return F.regexp_replace(c, "^[ \\t]+|[ \\t]+\\z", "")
+    return F.btrim(c, F.lit(" \t"))
 
 
 def split_assessment_lines(lines: DataFrame) -> DataFrame:
-    """Split raw tab-separated lines into the kept fields, trimmed of spaces and tabs."""
-    fields = F.split(F.col("line"), "\t", -1)
-    return lines.select(
-        *[_trim_space_tab(F.get(fields, n - 1)).alias(name) for name, n in ASSESSMENT_FIELDS.items()]
+    """Split raw tab-separated lines into the kept fields, trimmed of spaces and tabs.
+
+    Each line is split once into an array column; the optimizer keeps that
+    projection separate because the array is read many times.
+    """
+    split = lines.select(F.split(F.col("line"), "\t", -1).alias("_f"))
+    return split.select(
+        *[_trim_space_tab(F.get(F.col("_f"), n - 1)).alias(name) for name, n in ASSESSMENT_FIELDS.items()]
     )
 
 
@@ -103,9 +107,10 @@ def assessment_line_counts(lines: DataFrame) -> DataFrame:
 
 def as_new_parcels(assessment: DataFrame) -> DataFrame:
     """Assessment parcels in the published layout, tagged ``AVROLL``, both flags false."""
+    assessment = assessment.withColumn("_owner_text", owner_text("owner"))
     return assessment.select(
         "parid", "bbl", "boro", "block", "lot", "tax_year", "tax_class", "bldg_class", "owner",
-        owner_key("owner").alias("owner_norm"),
+        key_or_null("_owner_text").alias("owner_norm"),
         "housenum_lo", "housenum_hi", "street_name", "aptno", "zip_code",
         F.lit(None).cast("string").alias("city_name"),
         F.lit(None).cast("string").alias("coop_num"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotline.config import DEFAULT_RULES, RollRules
 from lotline.functions.parcels import is_unit
-from lotline.functions.text import blank_to_null, display_address, owner_key
+from lotline.functions.text import blank_to_null, display_address, key_or_null, owner_text
 from lotline.functions.text import strict_number as parse_number
 from lotline.sources.raw import SUPPLEMENTAL_COLUMNS
 
@@ -112,6 +112,8 @@ def type_supplemental(keyed: DataFrame, strict: bool = True) -> DataFrame:
     def strict_number(c, dtype, label):
         return parse_number(c, dtype, label, strict)
 
+    keyed = keyed.withColumn("_owner_text", owner_text("owner"))
+
     return keyed.select(
         F.col("parid"),
         strict_number("raw_parid", "long", "parcel id").alias("bbl"),
@@ -122,7 +124,7 @@ def type_supplemental(keyed: DataFrame, strict: bool = True) -> DataFrame:
         F.trim(F.coalesce(F.col("tax_class"), F.lit(""))).alias("tax_class"),
         txt("bldg_class").alias("bldg_class"),
         txt("owner").alias("owner"),
-        owner_key("owner").alias("owner_norm"),
+        key_or_null("_owner_text").alias("owner_norm"),
         txt("housenum_lo").alias("housenum_lo"),
         txt("housenum_hi").alias("housenum_hi"),
         txt("street_name").alias("street_name"),

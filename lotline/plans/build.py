@@ -48,21 +48,24 @@ class RollBuild:
     def raw_supplemental(self) -> DataFrame:
         return staging.union_sources({"TC1": self.sources.tc1, "TC2": self.sources.tc2})
 
-    @property
+    @cached_property
     def staged(self) -> DataFrame:
-        return staging.stage_supplemental(self.raw_supplemental, self.rules)
+        """Staged supplemental rows, computed once (the merge and the gates share them)."""
+        return materialize(staging.stage_supplemental(self.raw_supplemental, self.rules))
 
-    @property
+    @cached_property
     def assessment(self) -> DataFrame:
-        return av.ingest_assessment(self.sources.assessment_lines)
+        """Typed assessment parcels, computed once."""
+        return materialize(av.ingest_assessment(self.sources.assessment_lines))
 
     @property
     def assessment_counts(self) -> DataFrame:
         return av.assessment_line_counts(self.sources.assessment_lines)
 
-    @property
+    @cached_property
     def coordinates(self) -> DataFrame:
-        return geocode.ingest_coordinates(self.sources.coordinate_pages, self.rules)
+        """One cleaned point per BBL, computed once."""
+        return materialize(geocode.ingest_coordinates(self.sources.coordinate_pages, self.rules))
 
     # --- merge and geocode ---------------------------------------------------
     @property
@@ -124,7 +127,7 @@ def forget_builds() -> None:
     """Drop every shared build (their cached tables are released)."""
     with _BUILDS_LOCK:
         for build in _BUILDS.values():
-            for name in ("properties", "owners", "map_dots"):
+            for name in ("staged", "assessment", "coordinates", "properties", "owners", "map_dots"):
                 df = build.__dict__.pop(name, None)
                 if df is not None:
                     df.unpersist()
