@@ -78,6 +78,7 @@ class RollRules:
     # Quality gates.
     max_loss_share: float = 0.001
     coverage_target_pct: float = 97.0
+    expected_coordinates: int | None = None
     # Token bucket of the request limiter.
     rate_per_sec: float = 30.0
     burst: float = 60.0

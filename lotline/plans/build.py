@@ -8,6 +8,7 @@ one) and shared by every report served from them.
 
 from __future__ import annotations
 
+import logging
 import threading
 from functools import cached_property
 
@@ -23,6 +24,8 @@ from lotline.sources.raw import RollSources
 
 BUILD_COLUMNS = staging.PROPERTY_COLUMNS + ("geocode_pass",)
 
+log = logging.getLogger(__name__)
+
 
 class BuildGateError(RuntimeError):
     """A quality gate of the build failed; nothing was published."""
@@ -102,6 +105,22 @@ class RollBuild:
             self.sources.coordinate_pages, self.coordinates, self.rules,
         )
 
+    def warn_on_coverage(self) -> None:
+        """Log the cumulative coverage after each pass; warn when the total is under target."""
+        for row in quality.geocode_progress(self.properties).collect():
+            log.info("geocode pass %s: %s of %s rows have a point", row["geocode_pass"], row["cumulative"], row["total_rows"])
+        overall = quality.geocode_coverage(self.properties, self.rules).filter(F.col("borough") == "ALL").first()
+        if overall is not None and overall["below_target"]:
+            log.warning("geocode coverage %s%% is under the %s%% target", overall["pct"], self.rules.coverage_target_pct)
+
+    def warn_on_coordinate_count(self) -> None:
+        """Warn when the cleaned coordinate count differs from the expected one (when one is set)."""
+        expected = self.rules.expected_coordinates
+        if expected is not None:
+            got = self.coordinates.count()
+            if got != expected:
+                log.warning("cleaned coordinates: %s rows, expected %s", got, expected)
+
     def check_gates(self) -> None:
         """Fail when any row-count gate fails (before anything is written)."""
         bad = self.reconcile().filter(~F.col("ok")).collect()

@@ -144,7 +144,9 @@ def bbl_parts_job(spark, tables_dir):
 
 # --- coordinates and geocoding --------------------------------------------------
 def ingest_coordinates(spark, tables_dir):
-    return _b(spark, tables_dir).coordinates
+    b = _b(spark, tables_dir)
+    b.warn_on_coordinate_count()
+    return b.coordinates
 
 
 def block_centroids(spark, tables_dir):
@@ -153,7 +155,9 @@ def block_centroids(spark, tables_dir):
 
 
 def geocode_roll(spark, tables_dir):
-    return _b(spark, tables_dir).properties.select("parid", "latitude", "longitude", "geocode_pass")
+    b = _b(spark, tables_dir)
+    b.warn_on_coverage()
+    return b.properties.select("parid", "latitude", "longitude", "geocode_pass")
 
 
 def geocode_progress(spark, tables_dir):
@@ -173,6 +177,7 @@ def build_roll(spark, tables_dir):
     """The whole build: gates, publish the three tables, return properties read back."""
     b = _b(spark, tables_dir)
     b.check_gates()
+    b.warn_on_coverage()
     location = shared_location(spark, "build")
     publish.write_snapshot({"properties": b.properties, "owners": b.owners, "map_dots": b.map_dots}, location)
     back = publish.read_snapshot(spark, location, "properties")
@@ -458,6 +463,16 @@ def label_properties(spark, tables_dir):
     return labels.label_properties(_b(spark, tables_dir).properties)
 
 
+def owner_labels(spark, tables_dir):
+    b = _b(spark, tables_dir)
+    return labels.owner_labels(b.properties, b.owners)
+
+
+def dot_labels(spark, tables_dir):
+    b = _b(spark, tables_dir)
+    return labels.dot_labels(b.map_dots, b.properties)
+
+
 def format_report(spark, tables_dir):
     props = _b(spark, tables_dir).properties
     return labels.format_report(props, areas.area_stats(props))
