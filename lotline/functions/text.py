@@ -25,9 +25,13 @@ def blank_to_null(c: Column | str) -> Column:
     return F.nullif(F.trim(col_(c)), F.lit(""))
 
 
+# The same white-space characters, for trimming.
+WS_CHARS = " \t\n\r\f\x0b"
+
+
 def trim_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind in the rules' class."""
-    return F.regexp_replace(col_(c), f"^{WS_CLASS}+|{WS_CLASS}+\\z", "")
+    return F.btrim(col_(c), F.lit(WS_CHARS))
 
 
 def strip_nul(c: Column | str) -> Column:
