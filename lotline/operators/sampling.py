@@ -10,22 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.config import DEFAULT_RULES, RollRules
+from lotline.operators.spatial import lowest_by_hash
 
 
 def sample_roll(raw: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
     """Per source file, the quota of distinct trimmed parcel ids with the lowest hash.
 
     ``raw`` is the tagged union of the raw files (``source_file``, ``parid``).
-    Each file's pick is a distributed top-k (``orderBy().limit()``), so no
-    task ever sorts a whole file.
+    Each file's pick sorts only the hash buckets that can hold its quota
+    (:func:`lotline.operators.spatial.lowest_by_hash`), never a whole file.
     """
     ids = raw.select("source_file", F.trim(F.col("parid")).alias("parid")).distinct()
-    hashed = ids.withColumn("hash", F.md5(F.col("parid")))
     picks = [
-        hashed.filter(F.col("source_file") == name).orderBy("hash", "parid").limit(quota)
+        lowest_by_hash(ids.filter(F.col("source_file") == name), quota, ties=("parid",))
         for name, quota in rules.sample_quotas
     ]
     out = picks[0]
     for df in picks[1:]:
         out = out.unionByName(df)
-    return out.select("source_file", "parid", "hash")
+    return out.select("source_file", "parid", F.md5(F.col("parid")).alias("hash"))

@@ -231,3 +231,43 @@ def test_throttle_matches_a_plain_replay(spark):
         for (e, _), a, r, ra in zip(events, allowed, remaining, retry):
             expected[e] = (bool(a), int(r), int(ra))
     assert got == expected
+
+
+def test_exact_medians_match_brute_force(spark):
+    import random
+    import statistics
+
+    from lotline.operators.areas import exact_medians
+
+    rnd = random.Random(5)
+    rows = []
+    groups = {}
+    for g in range(12):
+        n = rnd.choice([1, 2, 3, 10, 11, 500, 501])
+        vals = [rnd.choice([rnd.randint(0, 5_000_000), 1_048_576, 1_048_575, 2_000_000, 7]) for _ in range(n)]
+        groups[g] = vals
+        rows += [(g, v) for v in vals]
+    df = spark.createDataFrame(rows, "g int, v long")
+    got = {r["g"]: r["median"] for r in exact_medians(df, ["g"], "v").collect()}
+    for g, vals in groups.items():
+        m = statistics.median(vals)
+        assert got[g] == int(m + 0.5), (g, got[g], m)
+
+
+def test_lowest_by_hash_matches_brute_force(spark):
+    import hashlib
+
+    from lotline.operators.spatial import lowest_by_hash
+
+    rows = [(g, f"p{g}-{i}", f"gid{i}") for g in range(3) for i in range(4000)]
+    rows += [(0, "p0-7", "gid-copy")]  # one parcel id on two rows: ties go to gid
+    df = spark.createDataFrame(rows, "box_id int, parid string, gid string")
+    got = {(r["box_id"], r["gid"]) for r in lowest_by_hash(df, 50, ("box_id",)).collect()}
+    expected = set()
+    for g in range(3):
+        members = sorted((hashlib.md5(p.encode()).hexdigest(), p, gid) for b, p, gid in rows if b == g)
+        expected |= {(g, gid) for _h, _p, gid in members[:50]}
+    assert got == expected
+    single = {r["gid"] for r in lowest_by_hash(df.filter("box_id = 1"), 30).collect()}
+    box1 = sorted((hashlib.md5(p.encode()).hexdigest(), p, gid) for b, p, gid in rows if b == 1)
+    assert single == {gid for _h, _p, gid in box1[:30]}
