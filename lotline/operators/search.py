@@ -18,6 +18,8 @@ from lotline.config import DEFAULT_RULES, RollRules
 from lotline.functions.text import WS_CLASS, collapse_ws, strip_nul, trim_ws
 
 GRAM = 3
+# A hot term's matches are ranked in this many slices first (by parcel hash).
+RANK_SLICES = 32
 
 
 def normalize_terms(requests: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
@@ -52,15 +54,17 @@ def trigram_postings(properties: DataFrame) -> DataFrame:
     return properties.select("parid", F.explode(texts).alias("gram"))
 
 
-def match_candidates(terms: DataFrame, properties: DataFrame) -> DataFrame:
+def match_candidates(terms: DataFrame, properties: DataFrame, postings: DataFrame | None = None) -> DataFrame:
     """(t, scope, parid) for every parcel matching a distinct (term, scope).
 
     Each term probes the index with its rarest 3-gram (ties by text), then
     candidates are confirmed with a literal, case-insensitive containment
     test on the fields the scope allows. Both texts are upper-case already.
+    ``postings`` is the prebuilt :func:`trigram_postings` index, when there is one.
     """
     distinct_terms = terms.filter(F.col("t").isNotNull()).select("t", "scope").distinct()
-    postings = trigram_postings(properties)
+    if postings is None:
+        postings = trigram_postings(properties)
     df = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     term_grams = distinct_terms.select("t", "scope", F.explode(_grams(F.col("t"))).alias("gram"))
     rated = term_grams.join(df, "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
@@ -95,22 +99,33 @@ def match_quality():
 
 
 def search_parcels(
-    requests: DataFrame, properties: DataFrame, owners: DataFrame, rules: RollRules = DEFAULT_RULES
+    requests: DataFrame,
+    properties: DataFrame,
+    owners: DataFrame,
+    rules: RollRules = DEFAULT_RULES,
+    postings: DataFrame | None = None,
 ) -> DataFrame:
     """Every search request's page of matches, ranked.
 
     Order: match quality, supplemental first, value descending (nulls last),
     parid. Each distinct term is ranked once, only as deep as its deepest
     requested page (at most offset cap + page cap), then pages are cut per
-    request.
+    request. A term's matches are first ranked in slices by parcel hash,
+    each keeping only as many rows as any page can reach, so a term that
+    matches a large share of the roll is spread over many tasks.
     """
     terms = normalize_terms(requests, rules)
     depth = terms.filter(F.col("t").isNotNull()).groupBy("t", "scope").agg(
         F.max(F.col("skip") + F.col("size")).alias("_depth")
     )
-    matches = match_candidates(terms, properties).withColumn("_q", match_quality())
+    matches = match_candidates(terms, properties, postings).withColumn("_q", match_quality())
     order = [F.asc("_q"), F.desc("on_supplemental"), F.col("fmv").desc_nulls_last(), F.asc("parid")]
-    ranked = matches.join(depth, ["t", "scope"]).withColumn(
+    # No page reaches past this position, so each slice keeps at most this many rows.
+    deepest = rules.search_max_offset + rules.search_max_size
+    sliced = matches.withColumn("_slice", F.pmod(F.xxhash64("parid"), F.lit(RANK_SLICES)))
+    in_slice = Window.partitionBy("t", "scope", "_slice").orderBy(*order)
+    head = sliced.withColumn("_sp", F.row_number().over(in_slice)).filter(F.col("_sp") <= deepest)
+    ranked = head.join(depth, ["t", "scope"]).withColumn(
         "_pos", F.row_number().over(Window.partitionBy("t", "scope").orderBy(*order))
     ).filter(F.col("_pos") <= F.col("_depth"))
     page = terms.join(ranked.select("t", "scope", "parid", "_pos"), ["t", "scope"]).filter(
@@ -128,10 +143,12 @@ def search_parcels(
     )
 
 
-def search_total(requests: DataFrame, properties: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
+def search_total(
+    requests: DataFrame, properties: DataFrame, rules: RollRules = DEFAULT_RULES, postings: DataFrame | None = None
+) -> DataFrame:
     """Each request's match count, capped; ``total_capped`` when over the cap."""
     terms = normalize_terms(requests, rules)
-    counts = match_candidates(terms, properties).groupBy("t", "scope").agg(F.count(F.lit(1)).alias("_n"))
+    counts = match_candidates(terms, properties, postings).groupBy("t", "scope").agg(F.count(F.lit(1)).alias("_n"))
     rows = terms.join(counts, ["t", "scope"], "left")
     n = F.coalesce(F.col("_n"), F.lit(0))
     return rows.select(

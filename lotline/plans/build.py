@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotline.config import DEFAULT_RULES, RollRules
 from lotline.functions.parcels import guard_required
 from lotline.operators import assessment as av
-from lotline.operators import buildings, geocode, owners, quality, staging
+from lotline.operators import buildings, geocode, owners, quality, search, staging
 from lotline.session import materialize
 from lotline.sources.raw import RollSources
 
@@ -98,6 +98,11 @@ class RollBuild:
     def map_dots(self) -> DataFrame:
         return materialize(buildings.build_map_dots(self.properties, self.rules))
 
+    @cached_property
+    def trigram_postings(self) -> DataFrame:
+        """The search index: (gram, parid) for every 3-gram of owner keys and addresses."""
+        return materialize(search.trigram_postings(self.properties))
+
     # --- gates ---------------------------------------------------------------
     def reconcile(self) -> DataFrame:
         return quality.reconcile_counts(
@@ -146,7 +151,7 @@ def forget_builds() -> None:
     """Drop every shared build (their cached tables are released)."""
     with _BUILDS_LOCK:
         for build in _BUILDS.values():
-            for name in ("staged", "assessment", "coordinates", "properties", "owners", "map_dots"):
+            for name in ("staged", "assessment", "coordinates", "properties", "owners", "map_dots", "trigram_postings"):
                 df = build.__dict__.pop(name, None)
                 if df is not None:
                     df.unpersist()

@@ -361,11 +361,14 @@ def lookup_parcels(spark, tables_dir):
 
 def search_parcels(spark, tables_dir):
     b = _b(spark, tables_dir)
-    return search.search_parcels(_requests(spark, tables_dir, "search_terms"), b.properties, b.owners)
+    return search.search_parcels(
+        _requests(spark, tables_dir, "search_terms"), b.properties, b.owners, postings=b.trigram_postings
+    )
 
 
 def search_total(spark, tables_dir):
-    return search.search_total(_requests(spark, tables_dir, "search_terms"), _b(spark, tables_dir).properties)
+    b = _b(spark, tables_dir)
+    return search.search_total(_requests(spark, tables_dir, "search_terms"), b.properties, postings=b.trigram_postings)
 
 
 def building_siblings(spark, tables_dir):
