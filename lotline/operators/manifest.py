@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from lotline.config import BOROUGHS
 from lotline.functions.labels import boro_name
+from lotline.functions.parcels import spread_null_key
 
 
 def uri_component(c) -> "F.Column":
@@ -60,7 +61,8 @@ def documents(properties: DataFrame, owners: DataFrame, area_stats: DataFrame) -
     statistics with the borough's name. Columns: kind, key, document.
     """
     o = owners.select(F.col("owner_norm").alias("_on"), F.struct(*owners.columns).alias("owner_summary"))
-    parcel_docs = properties.join(o, properties["owner_norm"] == o["_on"], "left").select(
+    keyed = properties.withColumn("_ok", spread_null_key("owner_norm", "parid"))
+    parcel_docs = keyed.join(o, keyed["_ok"] == o["_on"], "left").select(
         F.lit("parcel").alias("kind"),
         F.col("parid").alias("key"),
         F.to_json(

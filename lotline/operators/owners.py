@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.config import DEFAULT_RULES, RollRules
-from lotline.functions.parcels import value_order
+from lotline.functions.parcels import spread_null_key, value_order
 from lotline.functions.text import strip_nul
 
 OWNER_COLUMNS = ("owner_norm", "display_name", "property_count", "roll_count", "eligible_count", "total_fmv")
@@ -100,7 +100,10 @@ def with_owner(properties: DataFrame, owners: DataFrame) -> DataFrame:
     o = owners.select(
         F.col("owner_norm").alias("_on"), F.col("display_name").alias("_dn"), F.col("property_count").alias("_pc")
     )
-    joined = properties.join(o, properties["owner_norm"] == o["_on"], "left")
+    # Parcels without an owner key get distinct never-matching keys, so they
+    # spread over the shuffle instead of meeting in one partition.
+    keyed = properties.withColumn("_ok", spread_null_key("owner_norm", "parid"))
+    joined = keyed.join(o, keyed["_ok"] == o["_on"], "left")
     return joined.select(
         *properties.columns,
         F.coalesce(F.col("_dn"), F.col("owner")).alias("owner_display"),
