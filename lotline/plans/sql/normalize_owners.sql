@@ -1,2 +1,11 @@
-SELECT DISTINCT s.owner_raw AS owner, s.owner_norm
-FROM (SELECT k.owner AS owner_raw, st.owner_norm FROM keyed k JOIN staged st ON st.parid = k.key_parid) s
+SELECT owner,
+       CASE WHEN owner_v = '' OR owner_v IN ('NAME NOT ON FILE', 'UNAVAILABLE OWNER', 'NOT ON FILE',
+            'NO NAME ON FILE', 'OWNER UNKNOWN', 'UNKNOWN', 'UNKNOWN OWNER', 'N/A', 'NA', 'NONE', 'NO NAME',
+            '-', '--', 'X', 'XX', 'XXX', 'OWNER', 'OWNER OF RECORD', 'TO BE DETERMINED', 'TBD')
+            THEN NULL ELSE owner_v END AS owner_norm
+FROM (
+    SELECT owner,
+           regexp_replace(regexp_replace(upper(trim(coalesce(owner, ''), ' ')), '[ \t\n\r\f\v]+', ' ', 'g'),
+                          '[,. \t\n\r\f\v]+$', '') AS owner_v
+    FROM (SELECT DISTINCT owner FROM raw)
+)
