@@ -110,6 +110,16 @@ class RollBuild:
             self.sources.coordinate_pages, self.coordinates, self.rules,
         )
 
+    def log_merge_reports(self) -> None:
+        """Log the easement count, the overlap of the two rolls, exemption coverage and the merge summary."""
+        counts = self.assessment_counts.first()
+        log.info("assessment lines: %s total, %s easements dropped, %s kept",
+                 counts["total_lines"], counts["easement_lines"], counts["kept_lines"])
+        log.info("overlap: %s", quality.overlap_report(self.staged, self.assessment).first().asDict())
+        log.info("exemption coverage: %s", quality.exemption_coverage(self.merged, self.rules).first().asDict())
+        for row in quality.merge_summary(self.merged).collect():
+            log.info("merge summary: %s", row.asDict())
+
     def warn_on_coverage(self) -> None:
         """Log the cumulative coverage after each pass; warn when the total is under target."""
         for row in quality.geocode_progress(self.properties).collect():

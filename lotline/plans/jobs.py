@@ -101,7 +101,10 @@ def new_parcels(spark, tables_dir):
 
 
 def merge_assessment(spark, tables_dir):
-    return _b(spark, tables_dir).merged
+    """Merged rows; the easement, overlap, exemption and merge reports are logged."""
+    b = _b(spark, tables_dir)
+    b.log_merge_reports()
+    return b.merged
 
 
 def flag_fully_exempt(spark, tables_dir):
@@ -201,12 +204,21 @@ def refresh_snapshot(spark, tables_dir):
     return first.unionByName(second)
 
 
+def _publish_one(spark, df, name):
+    location = shared_location(spark, name)
+    publish.write_table(df, location, name)
+    back = spark.read.parquet(location)
+    return back.select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
+
+
 def build_owners(spark, tables_dir):
-    return _b(spark, tables_dir).owners
+    """The owners table, written and returned as read back."""
+    return _publish_one(spark, _b(spark, tables_dir).owners, "owners")
 
 
 def build_map_dots(spark, tables_dir):
-    return _b(spark, tables_dir).map_dots.select(*buildings.DOT_COLUMNS)
+    """The map_dots table, written partitioned by tier and returned as read back."""
+    return _publish_one(spark, _b(spark, tables_dir).map_dots.select(*buildings.DOT_COLUMNS), "map_dots")
 
 
 def mark_coop_parents(spark, tables_dir):
