@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.config import DEFAULT_RULES, RollRules
-from lotline.functions.text import WS_CLASS, collapse_ws, strip_nul, trim_ws
+from lotline.functions.text import collapse_ws, strip_nul, trim_ws
 
 GRAM = 3
 # A hot term's matches are ranked in this many slices first (by parcel hash).
@@ -157,5 +157,3 @@ def search_total(
         (n > rules.search_count_cap).alias("total_capped"),
     )
 
-
-__all__ = ["WS_CLASS", "match_candidates", "normalize_terms", "search_parcels", "search_total", "trigram_postings"]
