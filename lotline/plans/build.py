@@ -34,8 +34,9 @@ class BuildGateError(RuntimeError):
 class RollBuild:
     """Every stage of one build over a folder of raw tables.
 
-    Stages are lazy; ``properties``, ``owners`` and ``map_dots`` are computed
-    once and reused. Use :func:`roll_build` to share one instance per session
+    Stages are lazy. The ingested inputs (staged roll, assessment parcels,
+    coordinates) are persisted once; ``properties``, ``owners``, ``map_dots``
+    and the search index are checkpointed, cutting the build's long lineage. Use :func:`roll_build` to share one instance per session
     and folder.
     """
 
@@ -54,12 +55,12 @@ class RollBuild:
     @cached_property
     def staged(self) -> DataFrame:
         """Staged supplemental rows, computed once (the merge and the gates share them)."""
-        return materialize(staging.stage_supplemental(self.raw_supplemental, self.rules))
+        return materialize(staging.stage_supplemental(self.raw_supplemental, self.rules), cut_lineage=False)
 
     @cached_property
     def assessment(self) -> DataFrame:
         """Typed assessment parcels, computed once."""
-        return materialize(av.ingest_assessment(self.sources.assessment_lines))
+        return materialize(av.ingest_assessment(self.sources.assessment_lines), cut_lineage=False)
 
     @property
     def assessment_counts(self) -> DataFrame:
@@ -68,7 +69,7 @@ class RollBuild:
     @cached_property
     def coordinates(self) -> DataFrame:
         """One cleaned point per BBL, computed once."""
-        return materialize(geocode.ingest_coordinates(self.sources.coordinate_pages, self.rules))
+        return materialize(geocode.ingest_coordinates(self.sources.coordinate_pages, self.rules), cut_lineage=False)
 
     # --- merge and geocode ---------------------------------------------------
     @property

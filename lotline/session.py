@@ -34,14 +34,15 @@ def shared_location(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/lotline-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+def materialize(df: DataFrame, cut_lineage: bool = True) -> DataFrame:
+    """Compute ``df`` once; with ``cut_lineage``, also cut its lineage.
 
-    With a checkpoint folder the rows are written there (survives executor
-    loss without recomputing the build); without one they are persisted to
-    memory and disk, and a lost block is recomputed from lineage.
+    With a checkpoint folder and ``cut_lineage`` the rows are written there,
+    so a lost executor never forces the whole build to be recomputed.
+    Otherwise they are persisted to memory and disk, and a lost block is
+    recomputed from its (short) lineage.
     """
-    if checkpoint_root(df.sparkSession):
+    if cut_lineage and checkpoint_root(df.sparkSession):
         return df.checkpoint(eager=True)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
