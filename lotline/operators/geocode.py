@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lotline.config import DEFAULT_RULES, RollRules
 from lotline.functions.parcels import bbl_parts, in_lot_range, spread_null_key
 
-# Fixed-point scale for exact coordinate sums (1e-10 degree).
-_COORD_DECIMAL = "decimal(20,10)"
+# Coordinates are summed as whole multiples of 1e-10 degree.
+COORD_SCALE = 1e10
 
 
 def clean_coordinates(pages: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
@@ -53,8 +53,13 @@ def ingest_coordinates(pages: DataFrame, rules: RollRules = DEFAULT_RULES) -> Da
 
 
 def _exact_mean(c: str):
-    # Fixed-point sums are exact, so the mean does not depend on partitioning.
-    return F.avg(F.col(c).cast(_COORD_DECIMAL)).cast("double")
+    """Mean of a coordinate: an exact integer sum in 1e-10 degree units, divided once.
+
+    The sum does not depend on row order or partitioning, and the two
+    divisions are plain IEEE operations, so any engine gets the same bits.
+    """
+    units = F.round(F.col(c) * F.lit(COORD_SCALE)).cast("long")
+    return F.sum(units).cast("double") / F.count(F.col(c)).cast("double") / F.lit(COORD_SCALE)
 
 
 def block_centroids(coords: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:

@@ -202,7 +202,9 @@ coord_parts AS (
     FROM coords
 ),
 block_centroids AS (
-    SELECT boro, block, avg(latitude) AS latitude, avg(longitude) AS longitude,
+    SELECT boro, block,
+           CAST(sum(CAST(round(latitude * 1e10) AS BIGINT)) AS DOUBLE) / CAST(count(latitude) AS DOUBLE) / 1e10 AS latitude,
+           CAST(sum(CAST(round(longitude * 1e10) AS BIGINT)) AS DOUBLE) / CAST(count(longitude) AS DOUBLE) / 1e10 AS longitude,
            min(bbl) FILTER (WHERE lot BETWEEN 7501 AND 7599) AS billing_bbl, count(*) AS points
     FROM coord_parts GROUP BY boro, block
 ),

@@ -25,11 +25,11 @@ def duckdb_rows(tables_dir: str, sql: str):
     return cols, cur.fetchall()
 
 
-def _norm(v, places: int):
+def _norm(v, places: int | None):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, places)
+        return v if places is None else round(v, places)
     if hasattr(v, "as_tuple"):  # Decimal
         return float(v)
     if isinstance(v, (list, tuple)):
@@ -39,11 +39,12 @@ def _norm(v, places: int):
     return v
 
 
-def row_bag(rows, places: int = 6) -> Counter:
+def row_bag(rows, places: int | None = None) -> Counter:
     return Counter(tuple(_norm(v, places) for v in r) for r in rows)
 
 
-def assert_same_rows(spark_df, tables_dir: str, sql: str, places: int = 6):
+def assert_same_rows(spark_df, tables_dir: str, sql: str, places: int | None = None):
+    """Same rows in any order; doubles must match exactly unless ``places`` is given."""
     cols, expected = duckdb_rows(tables_dir, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
