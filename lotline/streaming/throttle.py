@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotline.config import DEFAULT_RULES, RollRules
-from lotline.operators.throttle import DECISION_SCHEMA, bucket_walk, client_key, throttle_requests
+from lotline.operators.throttle import (
+    DECISION_SCHEMA,
+    WALK_SCHEMA,
+    bucket_walk,
+    client_key,
+    decisions_from_walk,
+    throttle_requests,
+)
 
 # The Pandas functions below run on executors; ship this module's code with
 # them so workers need no installed copy of the package.
@@ -78,7 +85,7 @@ def _bucket_state_fn(rate: float, burst: float):
                     {
                         "event_id": [r[0] for r in ready],
                         "client_key": client,
-                        "ts": pd.to_datetime(ts_us, unit="us"),
+                        "ts_us": ts_us,
                         "allowed": allowed,
                         "remaining": remaining,
                         "retry_after": retry,
@@ -108,13 +115,14 @@ def throttle_stream(events: DataFrame, rules: RollRules = DEFAULT_RULES) -> Data
         .dropDuplicatesWithinWatermark(["event_id"])
         .select("event_id", "ts", client_key().alias("client_key"), F.unix_micros("ts").alias("ts_us"))
     )
-    return keyed.groupBy("client_key").applyInPandasWithState(
+    walked = keyed.groupBy("client_key").applyInPandasWithState(
         _bucket_state_fn(rules.rate_per_sec, rules.burst),
-        DECISION_SCHEMA,
+        WALK_SCHEMA,
         STATE_SCHEMA,
         "append",
         "EventTimeTimeout",
     )
+    return decisions_from_walk(walked)
 
 
 def start_throttle_stream(
