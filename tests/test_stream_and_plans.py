@@ -76,3 +76,30 @@ def test_no_cartesian_products(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan or name == "site_stats"
+
+
+def test_stream_restart_neither_loses_nor_repeats(spark):
+    scratch = tempfile.mkdtemp(prefix="run-restart-", dir="/tmp")
+    source = os.path.join(scratch, "log")
+    os.makedirs(source)
+    log = arrival_files(spark, source, n_files=6)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    parts = [
+        (name, part)
+        for name in sorted(os.listdir(source))
+        for part in sorted(os.listdir(os.path.join(source, name)))
+        if part.endswith(".parquet")
+    ]
+    location = os.path.join(scratch, "out")
+    for batch in (parts[:3], parts[3:]):
+        for name, part in batch:
+            os.link(os.path.join(source, name, part), os.path.join(landing, f"{name}-{part}"))
+        # A fresh start each time: the second run resumes from the checkpoint.
+        start_throttle_stream(spark, landing, location).awaitTermination()
+    emitted = spark.read.parquet(os.path.join(location, "out"))
+    ids = [r["event_id"] for r in emitted.select("event_id").collect()]
+    assert len(ids) == len(set(ids)), "an event was emitted twice across the restart"
+    every = {r["event_id"]: tuple(r) for r in drain(spark, log, location).collect()}
+    batch = {r["event_id"]: tuple(r) for r in throttle.throttle_requests(log).collect()}
+    assert every == batch
