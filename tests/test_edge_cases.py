@@ -271,3 +271,17 @@ def test_lowest_by_hash_matches_brute_force(spark):
     single = {r["gid"] for r in lowest_by_hash(df.filter("box_id = 1"), 30).collect()}
     box1 = sorted((hashlib.md5(p.encode()).hexdigest(), p, gid) for b, p, gid in rows if b == 1)
     assert single == {gid for _h, _p, gid in box1[:30]}
+
+
+def test_most_valuable_cut_matches_a_sort(spark):
+    import random
+
+    from lotline.operators.rankings import most_valuable
+
+    rnd = random.Random(9)
+    rows = [(f"p{i:05d}", rnd.choice([None, rnd.randint(0, 50_000_000), 3_000_000, 2_097_152])) for i in range(5000)]
+    df = spark.createDataFrame(rows, "parid string, fmv long")
+    for k in (1, 37, 700, 6000):
+        got = [r["parid"] for r in most_valuable(df, k).collect()]
+        expected = [p for p, v in sorted((r for r in rows if r[1] is not None), key=lambda r: (-r[1], r[0]))][:k]
+        assert sorted(got) == sorted(expected), k
