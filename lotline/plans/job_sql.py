@@ -25,7 +25,7 @@ def job_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.name != BUILD_FILE)
 
 
-def reference_sql(job: str) -> str:
+def job_sql(job: str) -> str:
     """The complete statement of one job: the build's CTEs, then its SELECT."""
     build = "\n".join(line for line in _read(BUILD_FILE).splitlines() if not line.startswith("--"))
     return f"WITH {build}\n{_read(f'{job}.sql')}"

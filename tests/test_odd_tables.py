@@ -6,7 +6,7 @@ import pytest
 
 from lotline.plans import jobs
 from lotline.plans.build import RollBuild
-from lotline.plans.reference_sql import reference_sql
+from lotline.plans.job_sql import job_sql
 from tests.compare import assert_same_rows
 from tests.conftest import tables_root
 
@@ -18,7 +18,7 @@ def odd() -> str:
 
 def test_constraint_report_matches_sql(spark, odd):
     report = jobs.check_constraints(spark, odd)
-    assert_same_rows(report, odd, reference_sql("check_constraints"))
+    assert_same_rows(report, odd, job_sql("check_constraints"))
     assert {(r["table_name"], r["problem"]) for r in report.collect()} == {
         ("properties", "duplicate"), ("assessment", "duplicate")
     }
@@ -31,4 +31,4 @@ def test_strict_load_refuses_repeated_parcel_ids(spark, odd):
 
 @pytest.mark.parametrize("name", ["assign_unit_keys", "normalize_owners", "build_addresses", "client_keys", "sample_roll"])
 def test_jobs_without_the_strict_load_match_sql(spark, odd, name):
-    assert_same_rows(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
+    assert_same_rows(getattr(jobs, name)(spark, odd), odd, job_sql(name))
