@@ -32,6 +32,8 @@ def _norm(v, places: int | None):
         return v if places is None else round(v, places)
     if hasattr(v, "as_tuple"):  # Decimal
         return float(v)
+    if hasattr(v, "asDict"):  # a Spark struct compares like a DuckDB struct
+        return tuple(sorted((k, _norm(x, places)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
