@@ -1,0 +1,40 @@
+"""Connected components of a large graph by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotline.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of the links ``a``, ``b``.
+
+    In each round every node merges into the neighbour with the lowest of
+    freshly drawn priorities, if that is lower than its own. This removes a fixed
+    share of the nodes a round, whatever the shape of the graph, and only links
+    between remaining nodes go on. A node with very many links is no burden:
+    its neighbours are reduced to one before the shuffle.
+    """
+    edges = materialize(links.select("a", "b").filter("a <> b").distinct())
+    members = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
+    number = 0
+    while not edges.isEmpty():
+        number += 1
+
+        def drawn(node: str, number: int = number):
+            return F.struct(F.xxhash64(F.col(node), F.lit(number)).alias("priority"), F.col(node).alias("node"))
+
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min(drawn("b")).alias("other"))
+        merged = materialize(lowest.select(F.col("a").alias("node"), F.least("other", drawn("a"))["node"].alias("into")))
+        left, right = merged.toDF("a", "into_a"), merged.toDF("b", "into_b")
+        edges = edges.join(left, "a").join(right, "b").select(
+            F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b")
+        )
+        edges = materialize(edges.filter("a <> b").distinct())
+        moved = merged.toDF("root", "into")
+        members = materialize(members.join(moved, "root", "left").select("node", F.coalesce("into", "root").alias("root")))
+    smallest = members.groupBy("root").agg(F.min("node").alias("component"))
+    return members.join(smallest, "root").select("node", "component")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm import decontamination, licensing, packing, sharding, toxicity
+from lotline.llm import decontamination, licensing, packing, sharding, similarity_join, toxicity
 
 #: Shards that the placement job spreads a corpus over.
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
@@ -69,3 +69,8 @@ def shard_placement(spark, tables_dir):
     """The shard of every document."""
     placed = sharding.place(_table(spark, tables_dir, "documents").select("doc_id"), "doc_id", SHARDS)
     return placed.select("row.doc_id", "slot", "shard")
+
+
+def similar_documents(spark, tables_dir):
+    """Documents linked by near-equal text, each with the smallest id of its component."""
+    return similarity_join.similar_documents(_table(spark, tables_dir, "documents"))
