@@ -1,4 +1,4 @@
-"""Connected components of a large graph by repeated contraction."""
+"""Connected components of a large graph by alternating star rewrites."""
 
 from __future__ import annotations
 
@@ -11,30 +11,30 @@ from lotline.session import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the links ``a``, ``b``.
 
-    In each round every node merges into the neighbour with the lowest of
-    freshly drawn priorities, if that is lower than its own. This removes a fixed
-    share of the nodes a round, whatever the shape of the graph, and only links
-    between remaining nodes go on. A node with very many links is no burden:
-    its neighbours are reduced to one before the shuffle.
+    Each round links the larger neighbours of every node, then its smaller ones, to the
+    smallest neighbour. Components keep their nodes and turn into stars around
+    their smallest one in a few rounds, also where a chain is long or a node has very
+    many links. It ends when a round changes nothing.
     """
-    edges = materialize(links.select("a", "b").filter("a <> b").distinct())
-    members = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
-    number = 0
-    while not edges.isEmpty():
-        number += 1
-
-        def drawn(node: str, number: int = number):
-            return F.struct(F.xxhash64(F.col(node), F.lit(number)).alias("priority"), F.col(node).alias("node"))
-
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min(drawn("b")).alias("other"))
-        merged = materialize(lowest.select(F.col("a").alias("node"), F.least("other", drawn("a"))["node"].alias("into")))
-        left, right = merged.toDF("a", "into_a"), merged.toDF("b", "into_b")
-        edges = edges.join(left, "a").join(right, "b").select(
-            F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b")
+    edges = materialize(
+        links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).filter("node <> to").distinct()
+    )
+    before = None
+    while (now := _signature(edges)) != before:
+        before = now
+        both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        lowest = both.groupBy("node").agg(F.min("to").alias("lowest"))
+        larger = both.filter("to > node").join(lowest, "node")
+        larger = larger.select(F.col("to").alias("node"), F.least("node", "lowest").alias("to")).distinct()
+        lowest = larger.groupBy("node").agg(F.min("to").alias("lowest"))
+        smaller = larger.join(lowest, "node").select(
+            F.explode(F.array(F.struct("node", F.col("lowest").alias("to")), F.struct(F.col("to").alias("node"), F.col("lowest").alias("to")))).alias("e")
         )
-        edges = materialize(edges.filter("a <> b").distinct())
-        moved = merged.toDF("root", "into")
-        members = materialize(members.join(moved, "root", "left").select("node", F.coalesce("into", "root").alias("root")))
-    smallest = members.groupBy("root").agg(F.min("node").alias("component"))
-    return members.join(smallest, "root").select("node", "component")
+        edges = materialize(smaller.select("e.*").filter("node <> to").distinct())
+    roots = edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
+    return edges.withColumnRenamed("to", "component").unionByName(roots)
+
+
+def _signature(edges: DataFrame) -> tuple:
+    """Tells whether two sets of edges differ; one row, whatever their number."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first())

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm import decontamination, licensing, packing, sharding, similarity_join, toxicity
+from lotline.llm import decontamination, language_model, licensing, packing, sharding, similarity_join, toxicity
 
 #: Shards that the placement job spreads a corpus over.
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
@@ -59,6 +59,18 @@ def toxicity_scores(spark, tables_dir):
     )
 
 
+def text_scores(spark, tables_dir):
+    """Log-probability of every document under a language model learned from six sevenths of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = _remainder("doc_id", 7) == 2
+    model = language_model.fit_language_model(docs.filter(~held_out))
+    scored = language_model.score_texts(docs, model).withColumnRenamed("key", "doc_id")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
 def packed_sequences(spark, tables_dir):
     """Every document's tokens packed into training sequences, one row per piece."""
     pieces = packing.pack(_table(spark, tables_dir, "documents"), tokenizer_path())
