@@ -28,7 +28,7 @@ def fingerprint(text: Column) -> Column:
     A-Z. A text of one to four words is one shingle; a null text, or one without
     words, has an empty fingerprint. Repeated shingles count once.
     """
-    small = F.translate(text, F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), F.lit("abcdefghijklmnopqrstuvwxyz"))
+    small = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = F.filter(F.split(F.coalesce(small, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     hashes = F.aggregate(
         F.array(words),  # names the array, so that it is computed once
