@@ -45,6 +45,8 @@ class JoinRules:
     most_common: int = 1 << 20
     #: Up to this length the sets that share a prefix shingle are all compared at once.
     short_list: int = 32
+    #: Ids of documents to read again are broadcast up to this number, and joined beyond it.
+    most_broadcast: int = 1 << 20
     neighbours: int = 8
 
 
@@ -238,8 +240,8 @@ def _pairs_across(lists: DataFrame, parts: DataFrame, rules: JoinRules) -> DataF
     return expanded.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def _read_sets(docs: DataFrame, wanted: DataFrame, rules: JoinRules) -> DataFrame:
-    """``digest`` and sorted ``shingles`` (packed 64-bit integers) of the wanted sets, from one document of each."""
+def _read_sets(docs: DataFrame, documents: DataFrame, pairs: DataFrame, rules: JoinRules) -> DataFrame:
+    """``digest`` and sorted ``shingles`` (packed 64-bit integers) of the paired sets, from one document of each."""
 
     def run(batches):
         for batch in batches:
@@ -250,12 +252,18 @@ def _read_sets(docs: DataFrame, wanted: DataFrame, rules: JoinRules) -> DataFram
                     [pa.array(digest), pa.array(packed, pa.binary())], names=["digest", "shingles"]
                 )
 
-    texts = docs.join(wanted.select("doc_id"), "doc_id").select("text")
-    return materialize(texts.mapInArrow(run, "digest long, shingles binary").dropDuplicates(["digest"]))
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    wanted = materialize(documents.join(paired, "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+    ids = wanted.select("doc_id")
+    if wanted.count() <= rules.most_broadcast:
+        ids = F.broadcast(ids)
+    return materialize(docs.join(ids, "doc_id").select("text").mapInArrow(run, "digest long, shingles binary"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, rules: JoinRules) -> DataFrame:
-    """The pairs whose sets are similar enough, by exact comparison."""
+def _links(pairs: DataFrame, docs: DataFrame, documents: DataFrame, rules: JoinRules) -> DataFrame:
+    """The pairs of digests whose sets are similar enough, by exact comparison."""
+    pairs = materialize(pairs)
+    sets = _read_sets(docs, documents, pairs, rules)
 
     def run(batches):
         for batch in batches:
@@ -291,11 +299,8 @@ def similar_documents(
     widespread = lists.groupBy("digest").agg(F.count_if("long").alias("widespread"))
     lists = materialize(lists.join(widespread, "digest"))
 
-    candidates = lists.select("digest").distinct()
-    wanted = documents.join(candidates, "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    sets = _read_sets(docs, wanted, rules)
-    parts = connected_components(_links(_first_pairs(lists, rules), sets, rules))
-    across = materialize(_links(_pairs_across(lists, parts, rules), sets, rules))
+    parts = connected_components(_links(_first_pairs(lists, rules), docs, documents, rules))
+    across = materialize(_links(_pairs_across(lists, parts, rules), docs, documents, rules))
     if not across.isEmpty():
         spanning = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
         parts = connected_components(across.unionByName(spanning))
