@@ -7,13 +7,12 @@ shingles of a single document, which cannot match, are then left out.
 
 The join works on distinct sets, not documents: exact copies are one row from the start.
 
-1. Sets that share a rare prefix shingle are compared directly. In the long list of a
-   widespread shingle, a set is compared only with the next few in hash order.
-   Both give links, and links give components.
-2. In the long lists, sets with equal prefixes and sizes are collapsed into
-   one group. Pairs of groups that lie in one component already, or whose sizes and
-   shared prefixes rule out a link, are dropped; the members of the others
-   are expanded and compared.
+1. Every set is compared with the one it shares most rare prefix shingles with, and with a few
+   neighbours in the long lists of widespread ones. The links found give components.
+2. Other pairs are compared only where they join two components. In the long
+   lists, sets with equal prefixes and sizes are collapsed into one group first.
+   Pairs of groups whose sizes and shared prefixes rule out a link are
+   dropped; the members of the others are expanded and compared.
 
 A large family of near copies thus costs a few comparisons per member, and
 still no link between two components is missed.
@@ -43,7 +42,7 @@ class JoinRules:
     count_together: int = 4 << 20
     common: int = 32
     most_common: int = 1 << 20
-    #: Up to this length the sets that share a prefix shingle are all compared at once.
+    #: Up to this length, all sets that share a prefix shingle are paired at once.
     short_list: int = 32
     #: Ids of documents to read again are broadcast up to this number, and joined beyond it.
     most_broadcast: int = 1 << 20
@@ -191,21 +190,31 @@ def _ends(rows: DataFrame, end: str, *names: str) -> DataFrame:
     return rows.select("shingle", *[F.col(n).alias(f"{n}_{end}") for n in names])
 
 
-def _first_pairs(lists: DataFrame, rules: JoinRules) -> DataFrame:
-    """Pairs of sets from all short lists, and neighbours in long ones."""
+def _near_pairs(lists: DataFrame, rules: JoinRules) -> tuple[DataFrame, DataFrame]:
+    """All possible pairs of sets from short lists, and neighbours in long ones; ``shared`` counts their lists."""
     short = lists.filter("NOT long")
     names = ("digest", "size", "widespread")
     pairs = _ends(short, "a", *names).join(_ends(short, "b", *names), "shingle").filter("digest_a < digest_b")
     counted = pairs.groupBy("digest_a", "digest_b", "size_a", "size_b").agg(
-        (F.count("*") + F.least(F.max("widespread_a"), F.max("widespread_b"))).alias("both")
+        F.count("*").alias("shared"), F.least(F.max("widespread_a"), F.max("widespread_b")).alias("widespread")
     )
+    possible = counted.filter(_possible(F.col("shared") + F.col("widespread"), rules))
+
     order = Window.partitionBy("shingle").orderBy("digest")
     following = [F.lead("digest", k).over(order) for k in range(1, rules.neighbours + 1)]
-    near = lists.filter("long").select("digest", F.array_compact(F.array(*following)).alias("next"))
-    near = near.select(F.col("digest").alias("a"), F.explode("next").alias("b"))
-    return counted.filter(_possible(F.col("both"), rules)).select(
-        F.col("digest_a").alias("a"), F.col("digest_b").alias("b")
-    ).union(near).distinct()
+    near = lists.filter("long").select(F.col("digest").alias("a"), F.array_compact(F.array(*following)).alias("next"))
+    near = near.select("a", F.explode("next").alias("b"))
+    return (
+        possible.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b"), "shared"),
+        near.groupBy("a", "b").agg(F.count("*").alias("shared")),
+    )
+
+
+def _best(pairs: DataFrame, number: int) -> DataFrame:
+    """For every ``b`` the pairs with the most shared lists."""
+    partner = F.struct((-F.col("shared")).alias("order"), "a")
+    best = pairs.groupBy("b").agg(F.slice(F.array_sort(F.collect_list(partner)), 1, number).alias("best"))
+    return best.select(F.explode("best.a").alias("a"), "b")
 
 
 def _pairs_across(lists: DataFrame, parts: DataFrame, rules: JoinRules) -> DataFrame:
@@ -299,8 +308,16 @@ def similar_documents(
     widespread = lists.groupBy("digest").agg(F.count_if("long").alias("widespread"))
     lists = materialize(lists.join(widespread, "digest"))
 
-    parts = connected_components(_links(_first_pairs(lists, rules), docs, documents, rules))
-    across = materialize(_links(_pairs_across(lists, parts, rules), docs, documents, rules))
+    possible, near = _near_pairs(lists, rules)
+    possible = materialize(possible)
+    first = _best(possible, 1).union(_best(near, 3)).distinct()
+    parts = connected_components(_links(first, docs, documents, rules))
+    left, right = parts.toDF("a", "part_a"), parts.toDF("b", "part_b")
+    apart = possible.join(left, "a", "left").join(right, "b", "left").filter(
+        "coalesce(part_a, a) <> coalesce(part_b, b)"
+    )
+    remaining = apart.select("a", "b").union(_pairs_across(lists, parts, rules)).distinct()
+    across = materialize(_links(remaining, docs, documents, rules))
     if not across.isEmpty():
         spanning = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
         parts = connected_components(across.unionByName(spanning))
