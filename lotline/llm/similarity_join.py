@@ -7,8 +7,9 @@ shingles of a single document, which cannot match, are then left out.
 
 The join works on distinct sets, not documents: exact copies are one row from the start.
 
-1. Every set is compared with the one it shares most rare prefix shingles with, and with a few
-   neighbours in the long lists of widespread ones. The links found give components.
+1. In a few rounds, every set is compared with the next best partner outside its
+   component: one it shares many rare prefix shingles with, or a neighbour in the
+   long lists of widespread ones. The links found give components.
 2. Other pairs are compared only where they join two components. In the long
    lists, sets with equal prefixes and sizes are collapsed into one group first.
    Pairs of groups whose sizes and shared prefixes rule out a link are
@@ -47,6 +48,8 @@ class JoinRules:
     #: Ids of documents to read again are broadcast up to this number, and joined beyond it.
     most_broadcast: int = 1 << 20
     neighbours: int = 8
+    #: Rounds in which every set is compared with its next best partner in another component.
+    partners: int = 4
 
 
 def _shingle_sets(data, offsets, rules: JoinRules) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -210,11 +213,24 @@ def _near_pairs(lists: DataFrame, rules: JoinRules) -> tuple[DataFrame, DataFram
     )
 
 
-def _best(pairs: DataFrame, number: int) -> DataFrame:
-    """For every ``b`` the pairs with the most shared lists."""
+def _ranked(pairs: DataFrame, number: int) -> DataFrame:
+    """For every ``b`` the pairs with the most shared lists, by ``place`` from 0."""
     partner = F.struct((-F.col("shared")).alias("order"), "a")
     best = pairs.groupBy("b").agg(F.slice(F.array_sort(F.collect_list(partner)), 1, number).alias("best"))
-    return best.select(F.explode("best.a").alias("a"), "b")
+    return best.select(F.posexplode("best.a").alias("place", "a"), "b").select("a", "b", "place")
+
+
+def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The pairs whose sets lie in different components."""
+    left, right = parts.toDF("a", "part_a"), parts.toDF("b", "part_b")
+    found = pairs.join(left, "a", "left").join(right, "b", "left")
+    return found.filter("coalesce(part_a, a) <> coalesce(part_b, b)").select("a", "b")
+
+
+def _grow(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links."""
+    spanning = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(links.unionByName(spanning))
 
 
 def _pairs_across(lists: DataFrame, parts: DataFrame, rules: JoinRules) -> DataFrame:
@@ -310,17 +326,15 @@ def similar_documents(
 
     possible, near = _near_pairs(lists, rules)
     possible = materialize(possible)
-    first = _best(possible, 1).union(_best(near, 3)).distinct()
-    parts = connected_components(_links(first, docs, documents, rules))
-    left, right = parts.toDF("a", "part_a"), parts.toDF("b", "part_b")
-    apart = possible.join(left, "a", "left").join(right, "b", "left").filter(
-        "coalesce(part_a, a) <> coalesce(part_b, b)"
-    )
-    remaining = apart.select("a", "b").union(_pairs_across(lists, parts, rules)).distinct()
+    partners = materialize(_ranked(possible, rules.partners).unionByName(_ranked(near, rules.partners)))
+    parts = docs.sparkSession.createDataFrame([], "node long, component long")
+    for place in range(rules.partners):
+        pairs = _apart(partners.filter(F.col("place") == place), parts).distinct()
+        parts = _grow(parts, _links(pairs, docs, documents, rules))
+    remaining = _apart(possible, parts).union(_pairs_across(lists, parts, rules)).distinct()
     across = materialize(_links(remaining, docs, documents, rules))
     if not across.isEmpty():
-        spanning = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        parts = connected_components(across.unionByName(spanning))
+        parts = _grow(parts, across)
 
     labelled = documents.join(parts, documents["digest"] == parts["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "digest").alias("component")
