@@ -33,7 +33,7 @@ def canonical_lines(text: Column) -> Column:
     for other, common in EQUIVALENT:
         text = F.replace(text, F.lit(other), F.lit(common))
     text = F.regexp_replace(text, r"[^a-z0-9\u0080-￿\n]+", " ")
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def digests(text: Column) -> Column:
