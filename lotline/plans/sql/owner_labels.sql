@@ -2,9 +2,8 @@ SELECT p.parid,
        coalesce(CASE WHEN p.owner_norm IS NOT NULL THEN coalesce(o.display_name, p.owner) END, p.owner,
                 'No owner on file') AS owner_label,
        CASE WHEN o.owner_norm IS NOT NULL THEN
-           format('{:,}', o.property_count) || CASE WHEN o.property_count = 1 THEN ' property' ELSE ' properties' END
-           || CASE WHEN o.roll_count IS NOT NULL AND o.roll_count <> o.property_count
-                   THEN ', ' || format('{:,}', o.roll_count) || ' of them on the supplemental roll'
-                   ELSE ' on the supplemental roll' END
+           'Owner of ' || format('{:,}', o.property_count)
+           || CASE WHEN o.property_count = 1 THEN ' parcel' ELSE ' parcels' END
+           || coalesce(' (on the roll: ' || format('{:,}', o.roll_count) || ')', '')
        END AS holdings_label
 FROM properties p LEFT JOIN owners o ON o.owner_norm = p.owner_norm
