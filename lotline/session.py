@@ -37,13 +37,16 @@ def shared_location(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame, cut_lineage: bool = True) -> DataFrame:
     """Compute ``df`` once; with ``cut_lineage``, also cut its lineage.
 
-    With a checkpoint folder and ``cut_lineage`` the rows are written there,
-    so a lost executor never forces the whole build to be recomputed.
+    With a checkpoint folder and ``cut_lineage`` the rows are written there as
+    Parquet and read back, so a lost executor never forces the whole build to be
+    recomputed, and later jobs read only the columns and rows that they need.
     Otherwise they are persisted to memory and disk, and a lost block is
     recomputed from its (short) lineage.
     """
     if cut_lineage and checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
+        place = shared_location(df.sparkSession, "table")
+        df.write.parquet(place)
+        return df.sparkSession.read.schema(df.schema).parquet(place)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
