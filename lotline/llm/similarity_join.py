@@ -45,8 +45,9 @@ class JoinRules:
     most_common: int = 1 << 20
     #: Up to this length, all sets that share a prefix shingle are paired at once.
     short_list: int = 32
-    #: Ids of documents to read again are broadcast up to this number, and joined beyond it.
-    most_broadcast: int = 1 << 20
+    #: Partners that a set is compared with in one place, and sets that leave a task in one batch.
+    partners_together: int = 256
+    sent_together: int = 128
     neighbours: int = 8
     #: Rounds in which every set is compared with its next best partner in another component.
     partners: int = 4
@@ -265,43 +266,66 @@ def _pairs_across(lists: DataFrame, parts: DataFrame, rules: JoinRules) -> DataF
     return expanded.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def _read_sets(docs: DataFrame, documents: DataFrame, pairs: DataFrame, rules: JoinRules) -> DataFrame:
-    """``digest`` and sorted ``shingles`` (packed 64-bit integers) of the paired sets, from one document of each."""
-
-    def run(batches):
-        for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
-                hashes, _, size, digest = _shingle_sets(data, offsets, rules)
-                packed = [x.tobytes() for x in np.split(hashes, np.cumsum(size)[:-1])]
+def _send_sets(batches, rules: JoinRules):
+    """The set of every text, once for each place where it is compared. Other texts under the same id are left out."""
+    for batch in batches:
+        for row, end, data, offsets in text_slices(batch.column(0)):
+            hashes, _, size, digest = _shingle_sets(data, offsets, rules)
+            places = batch.column(2).slice(row, end - row)
+            text = np.repeat(np.arange(end - row), places.value_lengths().to_numpy())
+            right = np.flatnonzero((digest == batch.column(1).slice(row, end - row).to_numpy())[text])
+            sets = pa.array([x.tobytes() for x in np.split(hashes, np.cumsum(size)[:-1])], pa.binary())
+            for at in range(0, len(right), rules.sent_together):
+                some = right[at : at + rules.sent_together]
+                place = places.flatten().take(pa.array(some))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digest), pa.array(packed, pa.binary())], names=["digest", "shingles"]
+                    [*place.flatten(), pa.array(digest[text[some]]), sets.take(pa.array(text[some]))],
+                    names=["a", "part", "is_partner", "digest", "shingles"],
                 )
 
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    wanted = materialize(documents.join(paired, "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    ids = wanted.select("doc_id")
-    if wanted.count() <= rules.most_broadcast:
-        ids = F.broadcast(ids)
-    return materialize(docs.join(ids, "doc_id").select("text").mapInArrow(run, "digest long, shingles binary"))
 
+def _compare_sets(batches, rules: JoinRules):
+    """Pairs that are similar enough; every place holds one set ``a``, then its partners."""
+    place, one = None, None
+    for batch in batches:
+        a, part, digest = (batch.column(k).to_numpy() for k in (0, 1, 3))
+        is_partner = batch.column(2).to_numpy(zero_copy_only=False)
+        linked = np.zeros(len(batch), bool)
+        for i in range(len(batch)):
+            other = np.frombuffer(batch.column(4)[i].as_buffer(), np.uint64)
+            if not is_partner[i]:
+                place, one = (a[i], part[i]), other.copy()
+            elif place == (a[i], part[i]):
+                both = len(np.intersect1d(one, other, assume_unique=True))
+                linked[i] = 100 * both >= rules.percent * (len(one) + len(other) - both)
+        yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(digest[linked])], names=["a", "b"])
+
+
+def _links(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, rules: JoinRules) -> DataFrame:
+    """The pairs of digests whose sets are similar enough, by exact comparison.
 
-def _links(pairs: DataFrame, docs: DataFrame, documents: DataFrame, rules: JoinRules) -> DataFrame:
-    """The pairs of digests whose sets are similar enough, by exact comparison."""
+    ``chosen`` names one document for each digest. Sets are made from its text where
+    it is read, and each travels once to the place where its pairs are compared. A set
+    with very many partners is compared in several places.
+    """
     pairs = materialize(pairs)
-    sets = _read_sets(docs, documents, pairs, rules)
+    many = pairs.groupBy("a").agg(F.ceil(F.count("*") / rules.partners_together).alias("parts")).filter("parts > 1")
+    placed = pairs.join(many, "a", "left").select(
+        "a", "b", F.pmod(F.xxhash64("b"), F.coalesce("parts", F.lit(1))).alias("part")
+    )
 
-    def run(batches):
-        for batch in batches:
-            x, y = batch.column(2), batch.column(3)
-            linked = np.zeros(len(batch), bool)
-            for i in range(len(batch)):
-                one, other = (np.frombuffer(c[i].as_buffer(), np.uint64) for c in (x, y))
-                both = len(np.intersect1d(one, other, assume_unique=True))
-                linked[i] = 100 * both >= rules.percent * (len(one) + len(other) - both)
-            yield batch.select([0, 1]).filter(pa.array(linked))
+    def ends(name: str, is_partner: bool) -> DataFrame:
+        place = F.struct("a", "part", F.lit(is_partner).alias("is_partner"))
+        return placed.select(F.col(name).alias("digest"), place.alias("place"))
 
-    full = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    return full.mapInArrow(run, "a long, b long")
+    places = ends("a", False).unionByName(ends("b", True)).groupBy("digest").agg(F.collect_set("place").alias("places"))
+    wanted = materialize(chosen.join(places, "digest"))
+    sets = docs.join(wanted, "doc_id").select("text", "digest", "places").mapInArrow(
+        lambda batches: _send_sets(batches, rules),
+        "a long, part long, is_partner boolean, digest long, shingles binary",
+    )
+    gathered = sets.repartition("a", "part").sortWithinPartitions("a", "part", "is_partner")
+    return gathered.mapInArrow(lambda batches: _compare_sets(batches, rules), "a long, b long")
 
 
 def similar_documents(
@@ -318,6 +342,7 @@ def similar_documents(
     docs = docs.select(column(docs, key).cast("long").alias("doc_id"), column(docs, text).alias("text"))
     survey = _survey(docs, rules)
     documents = survey.filter("is_document").select("doc_id", "n_shingles", "digest")
+    chosen = materialize(documents.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     prefixes = materialize(_shared_only(_prefixes(docs, _common_shingles(survey, rules), rules)))
     length = prefixes.groupBy("shingle").agg((F.count("*") > rules.short_list).alias("long"))
     lists = prefixes.join(length, "shingle")
@@ -330,9 +355,9 @@ def similar_documents(
     parts = docs.sparkSession.createDataFrame([], "node long, component long")
     for place in range(rules.partners):
         pairs = _apart(partners.filter(F.col("place") == place), parts).distinct()
-        parts = _grow(parts, _links(pairs, docs, documents, rules))
+        parts = _grow(parts, _links(pairs, docs, chosen, rules))
     remaining = _apart(possible, parts).union(_pairs_across(lists, parts, rules)).distinct()
-    across = materialize(_links(remaining, docs, documents, rules))
+    across = materialize(_links(remaining, docs, chosen, rules))
     if not across.isEmpty():
         parts = _grow(parts, across)
 
