@@ -15,11 +15,6 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trim_spaces(c: Column | str) -> Column:
-    """Remove leading and trailing spaces only (tabs survive)."""
-    return F.trim(col_(c))
-
-
 def blank_to_null(c: Column | str) -> Column:
     """Trim spaces; an empty result (or null) becomes null."""
     return F.nullif(F.trim(col_(c)), F.lit(""))
@@ -43,6 +38,16 @@ def collapse_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_(c), f"{WS_CLASS}+", " ")
 
 
+def upper_each(c: Column | str) -> Column:
+    """Upper-case character by character; one without a single upper-case character (as in ``Groß``) stays."""
+    c = col_(c)
+    each = F.transform(
+        F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0)),
+        lambda x: F.when(F.length(F.upper(x)) == 1, F.upper(x)).otherwise(x),
+    )
+    return F.when(F.length(F.upper(c)) == F.length(c), F.upper(c)).otherwise(F.array_join(each, ""))
+
+
 def owner_text(c: Column | str) -> Column:
     """Owner spelling normalised to its key text (before placeholders are removed).
 
@@ -50,7 +55,7 @@ def owner_text(c: Column | str) -> Column:
     white-space runs, drop a trailing run of commas, dots and white space.
     """
     v = F.trim(F.coalesce(col_(c), F.lit("")))
-    v = collapse_ws(F.upper(v))
+    v = collapse_ws(upper_each(v))
     return F.regexp_replace(v, f"(?:[,.]|{WS_CLASS})+\\z", "")
 
 
@@ -61,21 +66,10 @@ def key_or_null(v: Column | str, placeholders=OWNER_PLACEHOLDERS) -> Column:
 
 
 def owner_key(c: Column | str, placeholders=OWNER_PLACEHOLDERS) -> Column:
-    """Normalised owner key of a raw owner spelling, or null for no owner.
-
-    In wide projections prefer :func:`with_owner_key`, which computes the
-    text once per row.
-    """
+    """Normalised owner key of a raw owner spelling, or null for no owner."""
     return key_or_null(owner_text(c), placeholders)
 
 
-def with_owner_key(df, source: str, target: str = "owner_norm"):
-    """Adds the owner key of ``source``, normalising each row's text once."""
-    return df.withColumn("_owner_text", owner_text(source)).withColumn(
-        target, key_or_null("_owner_text")
-    ).drop("_owner_text")
-
-
 def display_address(housenum: Column | str, street: Column | str, apt: Column | str) -> Column:
     """``<house> <street>[, APT <apt>]``, upper-case and single-spaced; never null.
 
@@ -87,7 +81,7 @@ def display_address(housenum: Column | str, street: Column | str, apt: Column |
         a.isNotNull() & ~F.upper(a).isin(*RESIDENCE_APARTMENTS),
         F.concat(base, F.lit(", APT "), a),
     ).otherwise(base)
-    return F.trim(collapse_ws(F.upper(with_apt)))
+    return F.trim(collapse_ws(upper_each(with_apt)))
 
 
 def strict_number(c: Column | str, dtype: str, label: str, strict: bool = True) -> Column:
@@ -110,7 +104,7 @@ def strict_number(c: Column | str, dtype: str, label: str, strict: bool = True)
 def remove_apt_suffix(address: Column | str, apt: Column | str) -> Column:
     """Address without its own trailing ``, APT <apt>`` clause, when it ends with it."""
     addr = col_(address)
-    a = F.upper(F.trim(col_(apt)))
+    a = upper_each(F.trim(col_(apt)))
     suffix = F.concat(F.lit(", APT "), a)
     return F.when(
         a.isNotNull() & (a != "") & addr.endswith(suffix),

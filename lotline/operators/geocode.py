@@ -28,7 +28,7 @@ def clean_coordinates(pages: DataFrame, rules: RollRules = DEFAULT_RULES) -> Dat
     lat_txt = F.nullif(F.trim(F.col("latitude")), F.lit(""))
     lng_txt = F.nullif(F.trim(F.col("longitude")), F.lit(""))
     parsed = pages.select(
-        bbl_txt.try_cast("decimal(38,18)").cast("long").alias("bbl"),
+        bbl_txt.try_cast("decimal(38,18)").try_cast("long").alias("bbl"),
         lat_txt.try_cast("double").alias("latitude"),
         lng_txt.try_cast("double").alias("longitude"),
     )

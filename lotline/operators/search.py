@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.config import DEFAULT_RULES, RollRules
-from lotline.functions.text import collapse_ws, strip_nul, trim_ws
+from lotline.functions.text import collapse_ws, strip_nul, trim_ws, upper_each
 
 GRAM = 3
 # A hot term's matches are ranked in this many slices first (by parcel hash).
@@ -29,7 +29,7 @@ def normalize_terms(requests: DataFrame, rules: RollRules = DEFAULT_RULES) -> Da
     (null when shorter than the minimum); ``scope`` is owner, address or
     all; ``size`` and ``skip`` are the clamped page size and offset.
     """
-    t = F.upper(collapse_ws(trim_ws(strip_nul(F.col("q")))))
+    t = upper_each(collapse_ws(trim_ws(strip_nul(F.col("q")))))
     t = F.when(F.length(t) >= rules.search_min_chars, t)
     scope = F.when(F.col("mode").isin("owner", "address"), F.col("mode")).otherwise(F.lit("all"))
     size = F.coalesce(F.nullif(F.col("page_size"), F.lit(0)), F.lit(rules.search_default_size))

@@ -24,7 +24,11 @@ from lotline.sources.raw import RollSources
 
 BUILD_COLUMNS = staging.PROPERTY_COLUMNS + ("geocode_pass",)
 
+# Reports are part of a build's result: without logging set up, they go to standard error.
 log = logging.getLogger(__name__)
+log.setLevel(logging.INFO)
+if not log.hasHandlers():
+    log.addHandler(logging.StreamHandler())
 
 
 class BuildGateError(RuntimeError):
@@ -113,9 +117,7 @@ class RollBuild:
 
     def log_merge_reports(self) -> None:
         """Log the easement count, the overlap of the two rolls, exemption coverage and the merge summary."""
-        counts = self.assessment_counts.first()
-        log.info("assessment lines: %s total, %s easements dropped, %s kept",
-                 counts["total_lines"], counts["easement_lines"], counts["kept_lines"])
+        self.check_assessment_count()
         log.info("overlap: %s", quality.overlap_report(self.staged, self.assessment).first().asDict())
         log.info("exemption coverage: %s", quality.exemption_coverage(self.merged, self.rules).first().asDict())
         for row in quality.merge_summary(self.merged).collect():
@@ -137,11 +139,29 @@ class RollBuild:
             if got != expected:
                 log.warning("cleaned coordinates: %s rows, expected %s", got, expected)
 
-    def check_gates(self) -> None:
-        """Fail when any row-count gate fails (before anything is written)."""
-        bad = self.reconcile().filter(~F.col("ok")).collect()
+    def check_gates(self) -> DataFrame:
+        """The row-count report; fails when any of its gates does (before anything is written)."""
+        report = materialize(self.reconcile(), cut_lineage=False)
+        bad = report.filter(~F.col("ok")).collect()
         if bad:
             raise BuildGateError(f"row-count gate failed: {[r.asDict() for r in bad]}")
+        return report
+
+    def check_staged_count(self) -> None:
+        """Fail unless every row of both supplemental files was staged."""
+        source, loaded = (
+            dict(df.groupBy("source_file").count().collect()) for df in (self.raw_supplemental, self.staged)
+        )
+        log.info("supplemental rows by file: %s in the source, %s staged", source, loaded)
+        if source != loaded:
+            raise BuildGateError(f"supplemental rows: {source} in the source, {loaded} staged")
+
+    def check_assessment_count(self) -> None:
+        """Fail unless every line that is no easement was loaded."""
+        counts, loaded = self.assessment_counts.first(), self.assessment.count()
+        log.info("assessment lines: %s total, %s easements dropped, %s kept", *counts)
+        if loaded != counts["kept_lines"]:
+            raise BuildGateError(f"assessment lines: {counts['kept_lines']} kept, {loaded} loaded")
 
 
 _BUILDS: dict[tuple, RollBuild] = {}

@@ -32,7 +32,9 @@ def _b(spark: SparkSession, tables_dir: str) -> RollBuild:
 # --- staging ---------------------------------------------------------------
 def stage_supplemental(spark, tables_dir):
     """Both supplemental files typed, keyed and normalised, with the provisional flag."""
-    return _b(spark, tables_dir).staged
+    b = _b(spark, tables_dir)
+    b.check_staged_count()
+    return b.staged
 
 
 def assign_unit_keys(spark, tables_dir):
@@ -70,7 +72,8 @@ def load_profile(spark, tables_dir):
 
 
 def reconcile_counts(spark, tables_dir):
-    return _b(spark, tables_dir).reconcile()
+    """Rows of every source against rows loaded; fails when more are lost than allowed."""
+    return _b(spark, tables_dir).check_gates()
 
 
 def check_constraints(spark, tables_dir):
@@ -87,7 +90,10 @@ def sample_roll(spark, tables_dir):
 
 # --- assessment merge --------------------------------------------------------
 def ingest_assessment(spark, tables_dir):
-    return _b(spark, tables_dir).assessment.select(*assessment.ASSESSMENT_COLUMNS)
+    """Typed assessment parcels without easements; fails when a kept line was not loaded."""
+    b = _b(spark, tables_dir)
+    b.check_assessment_count()
+    return b.assessment.select(*assessment.ASSESSMENT_COLUMNS)
 
 
 def attach_assessments(spark, tables_dir):
@@ -168,7 +174,10 @@ def geocode_progress(spark, tables_dir):
 
 
 def geocode_coverage(spark, tables_dir):
-    return quality.geocode_coverage(_b(spark, tables_dir).properties)
+    """Share of parcels with a point by borough and overall; warns when the total is under target."""
+    b = _b(spark, tables_dir)
+    b.warn_on_coverage()
+    return quality.geocode_coverage(b.properties)
 
 
 def ungeocoded_classes(spark, tables_dir):

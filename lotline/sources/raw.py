@@ -44,8 +44,7 @@ def read_supplemental(spark: SparkSession, path: str, fmt: str = "parquet") -> D
         return spark.read.schema(SUPPLEMENTAL_SCHEMA).csv(
             path, header=True, escape='"', mode="FAILFAST", enforceSchema=True
         )
-    df = spark.read.parquet(path)
-    return df.select([F.col(c).cast("string").alias(c) for c in SUPPLEMENTAL_COLUMNS])
+    return spark.read.schema(SUPPLEMENTAL_SCHEMA).parquet(path)
 
 
 def read_assessment_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

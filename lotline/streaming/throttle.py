@@ -5,14 +5,14 @@ the watermark, and each client's bucket kept in state by
 ``applyInPandasWithState``. Requests may arrive up to the late tolerance
 after their timestamp, so a client's new requests wait in its state until
 the watermark passes them and are then decided in (ts, event_id) order:
-the output equals the batch replay. A bucket idle for ``burst / rate``
+the output equals the batch replay. Once a finite log has ended, :func:`drain`
+decides the requests that still wait in the saved state. A bucket idle for ``burst / rate``
 seconds is full, so its state is dropped then. A file sink plus the
 checkpoint make a restart neither lose nor repeat output rows.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import sys
 
@@ -29,7 +29,6 @@ from lotline.operators.throttle import (
     bucket_walk,
     client_key,
     decisions_from_walk,
-    throttle_requests,
 )
 
 # The Pandas functions below run on executors; ship this module's code with
@@ -51,26 +50,44 @@ STATE_SCHEMA = T.StructType(
     [
         T.StructField("tokens", T.DoubleType()),
         T.StructField("last_us", T.LongType()),
-        T.StructField("pending", T.StringType()),
+        T.StructField("waiting_ids", T.ArrayType(T.LongType())),
+        T.StructField("waiting_us", T.ArrayType(T.LongType())),
     ]
 )
 
 
+def _decide(client: str, requests: list[tuple[int, int]], rate: float, burst: float, tokens, last_us):
+    """Decisions of one client's (event_id, ts_us) in order, and the bucket after them."""
+    ts_us = [r[1] for r in requests]
+    allowed, remaining, retry, tokens, last_us = bucket_walk(ts_us, rate, burst, tokens, last_us)
+    decisions = pd.DataFrame(
+        {
+            "event_id": [r[0] for r in requests],
+            "client_key": client,
+            "ts_us": ts_us,
+            "allowed": allowed,
+            "remaining": remaining,
+            "retry_after": retry,
+        }
+    )
+    return decisions, tokens, last_us
+
+
 def _bucket_state_fn(rate: float, burst: float):
     gap_us = math.ceil(burst / rate * 1e6) if rate > 0 else None
 
     def step(key, pdfs, state):
         client = key[0]
         if state.exists:
-            tokens, last_us, pending_json = state.get
-            pending = json.loads(pending_json)
+            tokens, last_us, waiting_ids, waiting_us = state.get
+            pending = list(zip(waiting_ids, waiting_us))
         else:
             tokens, last_us, pending = None, None, []
         if last_us is not None and last_us < 0:
             last_us = None
         for pdf in pdfs:
             pending.extend(
-                [int(e), int(t)] for e, t in zip(pdf["event_id"].to_numpy(), pdf["ts_us"].to_numpy())
+                (int(e), int(t)) for e, t in zip(pdf["event_id"].to_numpy(), pdf["ts_us"].to_numpy())
             )
         watermark_us = max(0, state.getCurrentWatermarkMs()) * 1000
         pending.sort(key=lambda r: (r[1], r[0]))
@@ -78,27 +95,22 @@ def _bucket_state_fn(rate: float, burst: float):
         waiting = [r for r in pending if r[1] >= watermark_us]
         out = []
         if ready:
-            ts_us = [r[1] for r in ready]
-            allowed, remaining, retry, tokens, last_us = bucket_walk(ts_us, rate, burst, tokens, last_us)
-            out.append(
-                pd.DataFrame(
-                    {
-                        "event_id": [r[0] for r in ready],
-                        "client_key": client,
-                        "ts_us": ts_us,
-                        "allowed": allowed,
-                        "remaining": remaining,
-                        "retry_after": retry,
-                    }
-                )
-            )
+            decisions, tokens, last_us = _decide(client, ready, rate, burst, tokens, last_us)
+            out.append(decisions)
         idle_full = last_us is not None and gap_us is not None and watermark_us - last_us >= gap_us
         if not waiting and (last_us is None or idle_full):
             # A missing bucket is a full one: drop idle state.
             if state.exists:
                 state.remove()
         else:
-            state.update((float(tokens) if tokens is not None else float(burst), last_us if last_us is not None else -1, json.dumps(waiting)))
+            state.update(
+                (
+                    float(tokens) if tokens is not None else float(burst),
+                    last_us if last_us is not None else -1,
+                    [r[0] for r in waiting],
+                    [r[1] for r in waiting],
+                )
+            )
             if waiting:
                 state.setTimeoutTimestamp(waiting[0][1] // 1000)
             elif gap_us is not None:
@@ -154,16 +166,30 @@ def start_throttle_stream(
     return writer.start()
 
 
-def drain(spark: SparkSession, log: DataFrame, location: str, rules: RollRules = DEFAULT_RULES) -> DataFrame:
-    """Decisions written by the stream, plus the input's tail when the input has ended.
+def _waiting_decisions(rate: float, burst: float):
+    """A ``mapInPandas`` function over saved buckets: decides the requests waiting in each."""
 
-    Requests within the late tolerance of the newest timestamp are still
-    waiting for the watermark when a finite input ends; they are decided by
-    the batch replay, which the stream equals by construction.
+    def run(batches):
+        for pdf in batches:
+            for client, tokens, last_us, ids, stamps in pdf.itertuples(index=False):
+                requests = sorted(zip(ids.tolist(), stamps.tolist()), key=lambda r: (r[1], r[0]))
+                yield _decide(client, requests, rate, burst, tokens, last_us if last_us >= 0 else None)[0]
+
+    return run
+
+
+def drain(spark: SparkSession, location: str, rules: RollRules = DEFAULT_RULES) -> DataFrame:
+    """Every decision of a stream whose input has ended.
+
+    Requests within the late tolerance of the newest timestamp still wait for the
+    watermark then. They are read from the stream's saved state and decided
+    from each client's bucket there; everything else is what the stream wrote.
     """
     emitted = spark.read.schema(DECISION_SCHEMA).parquet(f"{location}/out")
-    tail = throttle_requests(log, rules).join(emitted.select("event_id"), "event_id", "left_anti")
-    return emitted.unionByName(tail)
+    buckets = spark.read.format("statestore").load(f"{location}/checkpoint")
+    waiting = buckets.select("key.client_key", "value.groupState.*").filter(F.size("waiting_ids") > 0)
+    decided = waiting.mapInPandas(_waiting_decisions(rules.rate_per_sec, rules.burst), WALK_SCHEMA)
+    return emitted.unionByName(decisions_from_walk(decided))
 
 
 def run_throttle_stream(
@@ -172,7 +198,4 @@ def run_throttle_stream(
     """Run the stream over everything now in ``source_dir`` and return every decision."""
     query = start_throttle_stream(spark, source_dir, location, rules, available_now=True, file_glob=file_glob)
     query.awaitTermination()
-    reader = spark.read.schema(REQUEST_LOG_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return drain(spark, reader.parquet(source_dir), location, rules)
+    return drain(spark, location, rules)

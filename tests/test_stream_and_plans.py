@@ -63,7 +63,7 @@ def test_stream_equals_batch(spark):
     assert len(streamed) > 0.8 * len(batch)
     for row in streamed:
         assert row == batch[row[0]], row
-    every = {r["event_id"]: tuple(r) for r in drain(spark, log, location).collect()}
+    every = {r["event_id"]: tuple(r) for r in drain(spark, location).collect()}
     assert every == batch
 
 
@@ -100,6 +100,6 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     emitted = spark.read.parquet(os.path.join(location, "out"))
     ids = [r["event_id"] for r in emitted.select("event_id").collect()]
     assert len(ids) == len(set(ids)), "an event was emitted twice across the restart"
-    every = {r["event_id"]: tuple(r) for r in drain(spark, log, location).collect()}
-    batch = {r["event_id"]: tuple(r) for r in throttle.throttle_requests(log).collect()}
-    assert every == batch
+    every = [tuple(r) for r in drain(spark, location).collect()]
+    batch = [tuple(r) for r in throttle.throttle_requests(log).collect()]
+    assert sorted(every) == sorted(batch)
