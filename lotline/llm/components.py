@@ -14,14 +14,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round links the larger neighbours of every node, then its smaller ones, to the
     smallest neighbour. Components keep their nodes and turn into stars around
     their smallest one in a few rounds, also where a chain is long or a node has very
-    many links. It ends when a round changes nothing.
+    many links.
     """
     edges = materialize(
         links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).filter("node <> to").distinct()
     )
-    before = None
-    while (now := _signature(edges)) != before:
-        before = now
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
         lowest = both.groupBy("node").agg(F.min("to").alias("lowest"))
         larger = both.filter("to > node").join(lowest, "node")
@@ -35,6 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("to", "component").unionByName(roots)
 
 
-def _signature(edges: DataFrame) -> tuple:
-    """Tells whether two sets of edges differ; one row, whatever their number."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one link down, to a node that has none."""
+    ends = edges.selectExpr("stack(2, node, 1, to, 0) AS (node, down)")
+    links = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("all"))
+    return links.filter("down > 1 OR (down = 1 AND all > 1)").count() == 0

@@ -50,7 +50,7 @@ class JoinRules:
     sent_together: int = 128
     neighbours: int = 8
     #: Rounds in which every set is compared with its next best partner in another component.
-    partners: int = 4
+    partners: int = 2
 
 
 def _shingle_sets(data, offsets, rules: JoinRules) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
