@@ -7,13 +7,13 @@ shingles of a single document, which cannot match, are then left out.
 
 The join works on distinct sets, not documents: exact copies are one row from the start.
 
-1. In a few rounds, every set is compared with the next best partner outside its
-   component: one it shares many rare prefix shingles with, or a neighbour in the
+1. Every set is compared with its best partner: one it shares many rare prefix shingles with, or a neighbour in the
    long lists of widespread ones. The links found give components.
-2. Other pairs are compared only where they join two components. In the long
+2. Other pairs are compared only where they join two components: a few for every
+   set first, which attaches most sets that belong to a family, then all that are left. In the long
    lists, sets with equal prefixes and sizes are collapsed into one group first.
    Pairs of groups whose sizes and shared prefixes rule out a link are
-   dropped; the members of the others are expanded and compared.
+   dropped, most of them before their shared shingles are counted; the members of the others are expanded and compared.
 
 A large family of near copies thus costs a few comparisons per member, and
 still no link between two components is missed.
@@ -50,7 +50,10 @@ class JoinRules:
     sent_together: int = 128
     neighbours: int = 8
     #: Rounds in which every set is compared with its next best partner in another component.
-    partners: int = 2
+    partners: int = 1
+    #: Pairs of every set outside a family that are compared before all others, and slots for ids that are needed.
+    first_tries: int = 32
+    slots: int = 1 << 20
 
 
 def _shingle_sets(data, offsets, rules: JoinRules) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -190,6 +193,11 @@ def _possible(both, rules: JoinRules):
     return (smaller * 100 >= larger * t) & ((both + rest) * (100 + t) >= (larger + smaller) * t)
 
 
+def _comparable(rules: JoinRules):
+    """Whether two sets can be linked at all, if every shared prefix shingle of one were in the other too."""
+    return _possible(F.least("kept_a", "kept_b"), rules)
+
+
 def _ends(rows: DataFrame, end: str, *names: str) -> DataFrame:
     return rows.select("shingle", *[F.col(n).alias(f"{n}_{end}") for n in names])
 
@@ -197,17 +205,20 @@ def _ends(rows: DataFrame, end: str, *names: str) -> DataFrame:
 def _near_pairs(lists: DataFrame, rules: JoinRules) -> tuple[DataFrame, DataFrame]:
     """All possible pairs of sets from short lists, and neighbours in long ones; ``shared`` counts their lists."""
     short = lists.filter("NOT long")
-    names = ("digest", "size", "widespread")
+    names = ("digest", "size", "widespread", "kept")
     pairs = _ends(short, "a", *names).join(_ends(short, "b", *names), "shingle").filter("digest_a < digest_b")
+    pairs = pairs.filter(_comparable(rules))
     counted = pairs.groupBy("digest_a", "digest_b", "size_a", "size_b").agg(
         F.count("*").alias("shared"), F.least(F.max("widespread_a"), F.max("widespread_b")).alias("widespread")
     )
     possible = counted.filter(_possible(F.col("shared") + F.col("widespread"), rules))
 
     order = Window.partitionBy("shingle").orderBy("digest")
-    following = [F.lead("digest", k).over(order) for k in range(1, rules.neighbours + 1)]
-    near = lists.filter("long").select(F.col("digest").alias("a"), F.array_compact(F.array(*following)).alias("next"))
-    near = near.select("a", F.explode("next").alias("b"))
+    one = F.struct("digest", "size", "kept")
+    following = F.array_compact(F.array(*[F.lead(one, k).over(order) for k in range(1, rules.neighbours + 1)]))
+    near = lists.filter("long").select(one.alias("a"), following.alias("next")).select("a", F.explode("next").alias("b"))
+    near = near.select(*[F.col(f"{end}.{n}").alias(f"{n}_{end}") for end in "ab" for n in ("digest", "size", "kept")])
+    near = near.filter(_comparable(rules)).select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b"))
     return (
         possible.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b"), "shared"),
         near.groupBy("a", "b").agg(F.count("*").alias("shared")),
@@ -235,27 +246,31 @@ def _grow(parts: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _pairs_across(lists: DataFrame, parts: DataFrame, rules: JoinRules) -> DataFrame:
-    """Pairs of sets in different components that share a widespread shingle and may be linked."""
+    """Pairs of sets in different components that share a widespread shingle and may be linked.
+
+    ``a`` lies outside the largest component of a shared shingle.
+    """
     prefixes = lists.groupBy("digest", "size").agg(
         F.xxhash64("size", F.array_sort(F.collect_set("shingle"))).alias("group"),
         F.count_if(~F.col("long")).alias("rare"),
+        F.count("*").alias("kept"),
     )
     members = prefixes.join(parts, prefixes["digest"] == parts["node"], "left").select(
-        "digest", "size", "group", "rare", F.coalesce("component", "digest").alias("component")
+        "digest", "size", "group", "rare", "kept", F.coalesce("component", "digest").alias("component")
     )
     members = materialize(members)
     rows = lists.filter("long").select("shingle", "digest").join(members, "digest")
     main = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")
     )
-    groups = rows.groupBy("shingle", "group", "size", "rare").agg(
+    groups = rows.groupBy("shingle", "group", "size", "rare", "kept").agg(
         F.min("component").alias("low"), F.max("component").alias("high")
     ).join(main.filter("parts > 1"), "shingle")
-    names = ("group", "size", "rare", "low", "high")
+    names = ("group", "size", "rare", "kept", "low", "high")
     others = _ends(groups.filter("low <> main OR high <> main"), "a", *names)
     pairs = others.join(_ends(groups, "b", *names), "shingle").filter(
         "NOT (low_a = high_a AND low_b = high_b AND low_a = low_b)"
-    )
+    ).filter(_comparable(rules))
     counted = pairs.groupBy("group_a", "group_b", "size_a", "size_b").agg(
         (F.count("*") + F.least(F.max("rare_a"), F.max("rare_b"))).alias("both")
     )
@@ -263,7 +278,7 @@ def _pairs_across(lists: DataFrame, parts: DataFrame, rules: JoinRules) -> DataF
     a = members.select(F.col("group").alias("group_a"), F.col("digest").alias("x"), F.col("component").alias("part_x"))
     b = members.select(F.col("group").alias("group_b"), F.col("digest").alias("y"), F.col("component").alias("part_y"))
     expanded = counted.join(a, "group_a").join(b, "group_b").filter("part_x <> part_y")
-    return expanded.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    return expanded.select(F.col("x").alias("a"), F.col("y").alias("b"))
 
 
 def _send_sets(batches, rules: JoinRules):
@@ -320,7 +335,10 @@ def _links(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, rules: JoinRule
 
     places = ends("a", False).unionByName(ends("b", True)).groupBy("digest").agg(F.collect_set("place").alias("places"))
     wanted = materialize(chosen.join(places, "digest"))
-    sets = docs.join(wanted, "doc_id").select("text", "digest", "places").mapInArrow(
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(rules.slots)).alias("slot")
+    needed = F.broadcast(wanted.select(slot).distinct())  # at most ``slots`` numbers; other texts are not shuffled
+    near = docs.withColumn("slot", slot).join(needed, "slot", "left_semi")
+    sets = near.join(wanted, "doc_id").select("text", "digest", "places").mapInArrow(
         lambda batches: _send_sets(batches, rules),
         "a long, part long, is_partner boolean, digest long, shingles binary",
     )
@@ -346,7 +364,7 @@ def similar_documents(
     prefixes = materialize(_shared_only(_prefixes(docs, _common_shingles(survey, rules), rules)))
     length = prefixes.groupBy("shingle").agg((F.count("*") > rules.short_list).alias("long"))
     lists = prefixes.join(length, "shingle")
-    widespread = lists.groupBy("digest").agg(F.count_if("long").alias("widespread"))
+    widespread = lists.groupBy("digest").agg(F.count_if("long").alias("widespread"), F.count("*").alias("kept"))
     lists = materialize(lists.join(widespread, "digest"))
 
     possible, near = _near_pairs(lists, rules)
@@ -356,10 +374,15 @@ def similar_documents(
     for place in range(rules.partners):
         pairs = _apart(partners.filter(F.col("place") == place), parts).distinct()
         parts = _grow(parts, _links(pairs, docs, chosen, rules))
-    remaining = _apart(possible, parts).union(_pairs_across(lists, parts, rules)).distinct()
-    across = materialize(_links(remaining, docs, chosen, rules))
-    if not across.isEmpty():
-        parts = _grow(parts, across)
+    across = materialize(_pairs_across(lists, parts, rules))
+    order = Window.partitionBy("a").orderBy(F.xxhash64("a", "b"))
+    first = across.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= rules.first_tries)
+    parts = _grow(parts, _links(first.select("a", "b"), docs, chosen, rules))
+    remaining = _apart(possible.select("a", "b").union(across), parts)
+    remaining = remaining.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = materialize(_links(remaining, docs, chosen, rules))
+    if not links.isEmpty():
+        parts = _grow(parts, links)
 
     labelled = documents.join(parts, documents["digest"] == parts["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "digest").alias("component")
