@@ -265,16 +265,26 @@ def _pairs_across(lists: DataFrame, parts: DataFrame, rules: JoinRules) -> DataF
     )
     groups = rows.groupBy("shingle", "group", "size", "rare", "kept").agg(
         F.min("component").alias("low"), F.max("component").alias("high")
-    ).join(main.filter("parts > 1"), "shingle")
-    names = ("group", "size", "rare", "kept", "low", "high")
-    others = _ends(groups.filter("low <> main OR high <> main"), "a", *names)
-    pairs = others.join(_ends(groups, "b", *names), "shingle").filter(
+    ).join(main.filter("parts > 1"), "shingle").withColumn("outside", F.expr("low <> main OR high <> main"))
+    names = ("group", "size", "rare", "kept", "low", "high", "outside")
+    pairs = _ends(groups.filter("outside"), "a", *names).join(_ends(groups, "b", *names), "shingle").filter(
         "NOT (low_a = high_a AND low_b = high_b AND low_a = low_b)"
-    ).filter(_comparable(rules))
-    counted = pairs.groupBy("group_a", "group_b", "size_a", "size_b").agg(
-        (F.count("*") + F.least(F.max("rare_a"), F.max("rare_b"))).alias("both")
+    ).filter("group_a <= group_b OR NOT outside_b").filter(_comparable(rules))
+    # Either group may lie outside in some shingles only, so shared ones are counted without regard to the direction.
+    ends = pairs.select(
+        F.least("group_a", "group_b").alias("low"), F.greatest("group_a", "group_b").alias("high"),
+        F.least("size_a", "size_b").alias("size_a"), F.greatest("size_a", "size_b").alias("size_b"),
+        F.least("rare_a", "rare_b").alias("rare"),
+        F.expr("group_a <= group_b").alias("low_outside"), F.expr("group_a > group_b OR outside_b").alias("high_outside"),
     )
-    counted = counted.filter(_possible(F.col("both"), rules)).select("group_a", "group_b").distinct()
+    counted = ends.groupBy("low", "high", "size_a", "size_b").agg(
+        (F.count("*") + F.max("rare")).alias("both"),
+        F.bool_or("low_outside").alias("low_outside"), F.bool_or("high_outside").alias("high_outside"),
+    ).filter(_possible(F.col("both"), rules))
+    counted = counted.select(F.inline(F.array(
+        F.struct(F.col("low").alias("group_a"), F.col("high").alias("group_b"), F.col("low_outside").alias("outside")),
+        F.struct(F.col("high").alias("group_a"), F.col("low").alias("group_b"), F.col("high_outside").alias("outside")),
+    ))).filter("outside").select("group_a", "group_b").distinct()
     a = members.select(F.col("group").alias("group_a"), F.col("digest").alias("x"), F.col("component").alias("part_x"))
     b = members.select(F.col("group").alias("group_b"), F.col("digest").alias("y"), F.col("component").alias("part_y"))
     expanded = counted.join(a, "group_a").join(b, "group_b").filter("part_x <> part_y")

@@ -71,6 +71,21 @@ def test_large_family_of_near_copies_is_one_component(spark):
     assert {r["component_id"] for r in got} == {0}
 
 
+def test_one_link_between_two_large_families_is_found(spark):
+    """Each family is the larger one in the lists of half the words that both have."""
+    both, texts = [f"core{k}" for k in range(86)], []
+    for name, often_missing in (("a", both[:43]), ("b", both[43:])):
+        whole = both + [f"{name}{k}" for k in range(14)]
+        texts.append(whole)
+        texts += [[w for w in whole if w not in often_missing[i::15]] for i in range(15)]
+    sets = [set(t) for t in texts]
+    links = {(i, j) for i in range(16) for j in range(16, 32) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+    assert links == {(0, 16)}
+    docs = spark.createDataFrame([(i, " ".join(t), None, None) for i, t in enumerate(texts)], SCHEMA)
+    rules = similarity_join.JoinRules(shingle_words=1, short_list=8)
+    assert {r["component_id"] for r in similarity_join.similar_documents(docs, rules=rules).collect()} == {0}
+
+
 def test_empty_table_gives_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert similarity_join.similar_documents(none).count() == 0
