@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_right, insort
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -39,14 +40,21 @@ PIECES = (
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a ``tokenizer.json`` whose ids follow the order of its merges."""
+    """The byte-level BPE of a ``tokenizer.json`` whose ids follow the order of its merges.
+
+    Its added tokens are special tokens of the encoding; those that take in the space around them, or match whole
+    words only, are refused.
+    """
     model = json.loads(Path(path).read_text())
-    special = {t["content"] for t in model["added_tokens"]}
+    for token in model["added_tokens"]:
+        if token["lstrip"] or token["rstrip"] or token["single_word"]:
+            raise ValueError(f"added token {token['content']!r} does not match by its text alone")
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     symbols = {chr(b): b for b in plain}
     symbols |= {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
     ranks = {bytes(symbols[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(Path(path).stem, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(Path(path).stem, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Packer:
@@ -101,7 +109,7 @@ def pack(
     """Every document's tokens, each in exactly one piece of one sequence.
 
     ``tokenizer`` is the path of a ``tokenizer.json``. A document is the ids of its text, then
-    :data:`END_OF_TEXT`; a null text is empty. Per piece: the document's
+    :data:`END_OF_TEXT`; a null text is empty. An added token of the tokenizer that stands in a text has its own id. Per piece: the document's
     ``doc_id`` and number of tokens, ``start`` in the document, ``length``, the
     ``ids`` as little-endian 32-bit integers, ``sequence_id`` and ``offset`` in
     it, the ``window`` length that the sequence is padded to, and its ``step_group``.
@@ -116,7 +124,7 @@ def pack(
     def run(batches):
         packer = Packer(tiers, step_tokens, TaskContext.get().partitionId() << 36)
         keys, tokens, held = [], [], 0
-        encode = encoding.value.encode_ordinary
+        encode = partial(encoding.value.encode, allowed_special="all")
         for batch in batches:
             for doc, body in zip(batch.column(0), batch.column(1)):
                 ids = encode(body.as_py())

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lotline.llm import chat, decontamination, fingerprints, language_model, licensing, packing, sharding
 from lotline.llm import similarity_join, toxicity, warc
@@ -135,6 +136,16 @@ def test_packed_pieces_rebuild_every_document(docs, rows):
         assert at <= window
 
 
+def test_added_tokens_in_a_text_get_the_ids_of_the_tokenizer(spark):
+    texts = ["one<|endoftext|>two", "<|endoftext|>", "a  <|endoftext|>  b\n<|endoftext|><|endoftext|>", "<|endoftext| >", "it's 12 é\u3000 x \n"]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    for piece in packing.pack(docs, tokenizer_path()).collect():
+        ids = [int.from_bytes(piece["ids"][k : k + 4], "little") for k in range(0, len(piece["ids"]), 4)]
+        right = tokenizer.encode(texts[piece["doc_id"]], add_special_tokens=False).ids + [packing.END_OF_TEXT]
+        assert (ids, piece["doc_tokens"]) == (right, len(right))
+
+
 def test_toxicity_is_learned_from_labels_only_where_given(spark):
     r = random.Random(5)
     texts = [(i, " ".join(words(i + 50, 40) + (["nasty", "vile"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(400)]
