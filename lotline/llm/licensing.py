@@ -46,8 +46,15 @@ def digests(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession, folder: Path = Path(__file__).with_name("licenses")) -> DataFrame:
-    """``license`` and ``text`` of the licences and notices that come with the library."""
-    known = [{"license": p.stem, "text": p.read_text()} for p in sorted(folder.glob("*.txt"))]
+    """``license`` and ``text`` of the licences and notices that come with the library.
+
+    Some licences end with advice on how to apply them, which many copies leave out; they are known in both forms.
+    """
+    known = []
+    for path in sorted(folder.glob("*.txt")):
+        text = path.read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        known += [{"license": path.stem, "text": t} for t in dict.fromkeys((text, terms + end, terms))]
     for line in (folder / "notices.tsv").read_text().splitlines():
         name, notice = line.split("\t")
         known.append({"license": name, "text": notice})

@@ -178,6 +178,16 @@ def test_licence_texts_match_in_other_spelling(spark):
     assert got == {1: (["MIT"], True), 2: (["MIT"], False), 3: ([], False), 4: ([], False)}
 
 
+def test_long_licences_are_known_as_entire_texts(spark):
+    known = licensing.known_licenses(spark)
+    long = [(r["license"], "  " + r["text"].replace("\n", "\n  ")) for r in known.collect() if len(r["text"]) > 5000]
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    assert sorted({name for name, _ in long}) == names
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(long)], "doc_id long, text string")
+    got = {r["key"]: r for r in licensing.scan_licenses(table, known).collect()}
+    assert all(got[i]["entire"] and name in got[i]["licenses"] for i, (name, _) in enumerate(long))
+
+
 def test_language_model_counts_and_chances(spark):
     train = spark.createDataFrame([("a b a",), ("b c",), (None,)], "text string")
     model = language_model.fit_language_model(train, most_words=2)
