@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,6 +190,20 @@ def test_long_licences_are_known_as_entire_texts(spark):
     assert all(got[i]["entire"] and name in got[i]["licenses"] for i, (name, _) in enumerate(long))
 
 
+@pytest.mark.parametrize("statement", ["Copyright (c) 2020, A. Person\nAll rights reserved.", "Copyright A. Person", "(c) 2020 A. Person"])
+def test_short_licences_match_however_their_lines_are_wrapped(spark, statement):
+    """The holder is made up."""
+    folder, texts = Path(licensing.__file__).with_name("licenses"), []
+    for name in ("0BSD", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"):
+        body = (folder / f"{name}.txt").read_text().split("<copyright holders>\n")[1].replace("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR")
+        for width in range(50, 90):
+            wrapped = "\n\n".join(textwrap.fill(p, width) for p in body.strip().split("\n\n"))
+            texts.append((f"{name} {width}", f"{statement}\n\n{wrapped}\n"))
+    table = spark.createDataFrame(texts, "doc_id string, text string")
+    found = licensing.scan_licenses(table, licensing.known_licenses(spark)).collect()
+    assert [r["key"] for r in found if not r["entire"] or r["licenses"] != [r["key"].split()[0]]] == []
+
+
 def test_language_model_counts_and_chances(spark):
     train = spark.createDataFrame([("a b a",), ("b c",), (None,)], "text string")
     model = language_model.fit_language_model(train, most_words=2)
