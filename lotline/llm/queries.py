@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm import decontamination, language_model, licensing, packing, sharding, similarity_join, toxicity
+from lotline.llm import decontamination, language_model, licensing, packing, repeated_lines, sharding, similarity_join, toxicity
 
 #: Shards that the placement job spreads a corpus over.
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
@@ -86,3 +86,10 @@ def shard_placement(spark, tables_dir):
 def similar_documents(spark, tables_dir):
     """Documents linked by near-equal text, each with the smallest id of its component."""
     return similarity_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def text_without_repeated_lines(spark, tables_dir):
+    """How many lines of every document occur in ten documents or more, and a digest of the text without them."""
+    docs = _table(spark, tables_dir, "documents")
+    left = repeated_lines.drop_repeated_lines(docs, min_documents=10, keep_first=False, keep=["doc_id"])
+    return left.select("doc.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 #: Bytes of text handled at once: the working arrays stay within the CPU caches.
 SLICE_BYTES = 1 << 20
 
+#: Stands for a missing number: rows without one come last.
+HIGHEST = (1 << 63) - 1
+
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -29,7 +32,8 @@ NOT_ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *r
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+EXACT_BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE_VALUES = EXACT_BYTES.copy()
 _BYTE_VALUES[0x41:0x5B] = _BYTE_VALUES[0x61:0x7B]
 _powers: dict[int, np.ndarray] = {}
 
@@ -54,11 +58,16 @@ def mix(h: np.ndarray) -> np.ndarray:
 class Words:
     """The words of consecutive texts: hash, first and last byte of each, and where each text begins.
 
-    ``first[i]`` to ``first[i + 1]`` are the words of text ``i``.
+    ``first[i]`` to ``first[i + 1]`` are the words of text ``i``. With ``EXACT_BYTES`` as
+    ``byte_values``, words that differ in case differ in hash.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> None:
-        self.data = data
+    byte_values = _BYTE_VALUES
+
+    def __init__(
+        self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, byte_values: np.ndarray = _BYTE_VALUES
+    ) -> None:
+        self.data, self.byte_values = data, byte_values
         inside = np.zeros(len(data) + 2, bool)
         inside[1:-1] = ~separators[data]
         begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
@@ -79,7 +88,7 @@ class Words:
             to = max(at + 1, int(np.searchsorted(self.end, low + SLICE_BYTES, "right")))
             high = self.end[to - 1]
             sums = np.zeros(high - low + 1, np.uint64)
-            np.cumsum(_BYTE_VALUES[self.data[low:high]] * _power_table(_INVERSE, high - low), out=sums[1:])
+            np.cumsum(self.byte_values[self.data[low:high]] * _power_table(_INVERSE, high - low), out=sums[1:])
             begin = self.begin[at:to] - low
             out[at:to] = (sums[self.end[at:to] - low] - sums[begin]) * _power_table(_FACTOR, high - low)[begin]
             at = to
@@ -133,6 +142,12 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
+def kept_bytes(data: np.ndarray, offsets: np.ndarray, keep: np.ndarray) -> pa.Array:
+    """The texts with only those bytes whose place in ``keep`` is true."""
+    ends = np.concatenate([[0], np.cumsum(keep)])[offsets].astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(ends), pa.py_buffer(data[keep]))
+
+
 def column(df: DataFrame, name: str):
     """A column by its exact name, dots and all."""
     return df["`" + name.replace("`", "``") + "`"]
@@ -142,16 +157,18 @@ def map_texts(
     docs: DataFrame,
     text: str,
     keep: list[str],
-    measure: Callable[[np.ndarray, np.ndarray], list],
+    measure: Callable[..., list],
     results: str,
+    number: str | None = None,
 ) -> DataFrame:
     """One row per document: ``doc``, a struct of the columns in ``keep``, and the results of its text.
 
     ``measure`` gets the bytes and offsets of consecutive texts and returns an
-    array with one value per text for each field of ``results`` (a DDL string).
+    array with one value per text for each field of ``results`` (a DDL string). With
+    ``number``, it also gets the values of that integer column; rows without one have the highest.
     Kept columns stay inside ``doc``, so that no name can clash with a result.
     """
-    needed = list(dict.fromkeys([*keep, text]))
+    needed = list(dict.fromkeys([*keep, text, *([number] if number else [])]))
     rows = docs.select(F.struct(*[column(docs, c) for c in needed]).alias("doc"))
     kept = T.StructType([rows.schema["doc"].dataType[c] for c in keep])
     schema = T.StructType([T.StructField("doc", kept, False), *T.StructType.fromDDL(results)])
@@ -160,10 +177,11 @@ def map_texts(
         for batch in batches:
             doc = batch.column(0)
             texts = doc.field(needed.index(text))
+            also = [doc.field(needed.index(number)).cast(pa.int64()).fill_null(HIGHEST).to_numpy()] if number else []
             for row, end, data, offsets in text_slices(texts):
                 part = [doc.field(needed.index(c)).slice(row, end - row) for c in keep]
                 struct = pa.StructArray.from_arrays(part, fields=[doc.type[needed.index(c)] for c in keep])
-                found = [x if isinstance(x, pa.Array) else pa.array(x) for x in measure(data, offsets)]
+                found = [x if isinstance(x, pa.Array) else pa.array(x) for x in measure(data, offsets, *(a[row:end] for a in also))]
                 yield pa.RecordBatch.from_arrays([struct, *found], names=schema.names)
 
     return rows.mapInArrow(run, schema)
