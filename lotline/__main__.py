@@ -1,7 +1,7 @@
 """Command line: run one job over a folder of landed tables and write its rows.
 
     python -m lotline list
-    python -m lotline build TABLES_DIR SNAPSHOT_DIR
+    python -m lotline build TABLES_DIR SNAPSHOT_DIR [--set-aside DIR]
     python -m lotline run JOB TABLES_DIR OUTPUT_DIR [--format parquet|json|csv]
 
 Under spark-submit the cluster's session settings apply; run directly, a
@@ -19,7 +19,7 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from lotline.plans import jobs
-from lotline.plans.build import roll_build
+from lotline.plans.build import RollBuild
 from lotline.plans.publish import write_snapshot
 
 
@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("build", help="build and publish the three tables")
     b.add_argument("tables_dir")
     b.add_argument("snapshot_dir")
+    b.add_argument("--set-aside", metavar="DIR", help="write bad raw rows to this new folder and build without them")
     r = sub.add_parser("run", help="run one job and write its rows")
     r.add_argument("job", choices=job_names())
     r.add_argument("tables_dir")
@@ -65,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = _session()
     if args.command == "build":
-        build = roll_build(spark, args.tables_dir)
+        build = RollBuild(spark, args.tables_dir, set_aside=args.set_aside)
         build.check_gates()
         build.warn_on_coverage()
         tables = {"properties": build.properties, "owners": build.owners, "map_dots": build.map_dots}

@@ -84,20 +84,24 @@ def display_address(housenum: Column | str, street: Column | str, apt: Column |
     return F.trim(collapse_ws(upper_each(with_apt)))
 
 
-def strict_number(c: Column | str, dtype: str, label: str, strict: bool = True) -> Column:
-    """Parse trimmed digits as ``dtype``; blank is null, anything else fails the job.
+def strict_number(c: Column | str, dtype: str, label: str, strict: bool = True, required: bool = False) -> Column:
+    """Parse trimmed digits as ``dtype``; anything else fails the job, and so does a blank if ``required``.
+
+    A blank that is not required is null.
 
     With ``strict=False`` an unparsable value becomes null instead (for
     reports that show what a strict load would reject).
     """
     t = F.trim(col_(c))
     parsed = t.try_cast(dtype)
+    digits = t.rlike("^[+-]?[0-9]+\\z")
     if not strict:
-        return F.when(t.rlike("^[+-]?[0-9]+$"), parsed)
+        return F.when(digits, parsed)
+    blank = t.isNull() | (t == "")
     return (
-        F.when(t.isNull() | (t == ""), F.lit(None).cast(dtype))
-        .when(t.rlike("^[+-]?[0-9]+$") & parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit(f"unparsable {label}: "), t)).cast(dtype))
+        F.when(blank & F.lit(not required), F.lit(None).cast(dtype))
+        .when(digits & parsed.isNotNull(), parsed)
+        .otherwise(F.raise_error(F.concat(F.lit(f"unparsable {label}: "), F.coalesce(t, F.lit("")))).cast(dtype))
     )
 
 

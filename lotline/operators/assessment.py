@@ -15,7 +15,7 @@ from lotline.config import DEFAULT_RULES, RollRules
 from lotline.functions.parcels import guard_unique, spread_null_key
 from lotline.functions.text import blank_to_null, display_address, key_or_null, owner_text
 from lotline.functions.text import strict_number as parse_number
-from lotline.operators.staging import PROPERTY_COLUMNS
+from lotline.operators.staging import DECISION_COLUMNS, PROPERTY_COLUMNS
 
 # 1-based field numbers of the kept assessment columns (and the easement code).
 ASSESSMENT_FIELDS = {
@@ -36,14 +36,15 @@ def _trim_space_tab(c):
     return F.btrim(c, F.lit(" \t"))
 
 
-def split_assessment_lines(lines: DataFrame) -> DataFrame:
-    """Split raw tab-separated lines into the kept fields, trimmed of spaces and tabs.
+def split_assessment_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+    """Split raw tab-separated lines into the kept fields, trimmed of spaces and tabs, and the ``line`` if asked for.
 
     Each line is split once into an array column; the optimizer keeps that
     projection separate because the array is read many times.
     """
-    split = lines.select(F.split(F.col("line"), "\t", -1).alias("_f"))
+    split = lines.select("line", F.split(F.col("line"), "\t", -1).alias("_f"))
     return split.select(
+        *(["line"] if keep_line else []),
         *[_trim_space_tab(F.get(F.col("_f"), n - 1)).alias(name) for name, n in ASSESSMENT_FIELDS.items()]
     )
 
@@ -60,17 +61,17 @@ def drop_easements(fields: DataFrame) -> DataFrame:
 def type_assessment(fields: DataFrame, strict: bool = True) -> DataFrame:
     """Typed assessment parcels: numbers parsed, blanks as null, zero value as null."""
 
-    def strict_number(c, dtype, label):
-        return parse_number(c, dtype, label, strict)
+    def strict_number(c, dtype, label, required=False):
+        return parse_number(c, dtype, label, strict, required)
 
     fmv_digits = F.regexp_replace(F.coalesce(F.col("fmv"), F.lit("")), "^\\+?0*", "")
     return fields.select(
         F.col("parid"),
-        strict_number("parid", "long", "parcel id").alias("bbl"),
-        strict_number("boro", "smallint", "borough").alias("boro"),
-        strict_number("block", "int", "block").alias("block"),
-        strict_number("lot", "int", "lot").alias("lot"),
-        strict_number("taxyr", "smallint", "tax year").alias("tax_year"),
+        strict_number("parid", "long", "parcel id", required=True).alias("bbl"),
+        strict_number("boro", "smallint", "borough", required=True).alias("boro"),
+        strict_number("block", "int", "block", required=True).alias("block"),
+        strict_number("lot", "int", "lot", required=True).alias("lot"),
+        strict_number("taxyr", "smallint", "tax year", required=True).alias("tax_year"),
         F.coalesce(F.col("tax_class"), F.lit("")).alias("tax_class"),
         blank_to_null("bldg_class").alias("bldg_class"),
         blank_to_null("owner").alias("owner"),
@@ -122,12 +123,15 @@ def as_new_parcels(assessment: DataFrame) -> DataFrame:
         "assessed_av", "exempt_av",
         F.lit(False).alias("eligible"),
         F.lit(False).alias("on_supplemental"),
+        F.array().cast("array<string>").alias("criteria"),
+        F.lit(False).alias("is_coop_parent"),
+        F.lit(False).alias("is_spared"),
     )
 
 
 def new_parcels(staged: DataFrame, assessment: DataFrame) -> DataFrame:
     """Assessment parcels whose parid is absent from the staged rows."""
-    return as_new_parcels(assessment.join(staged.select("parid"), "parid", "left_anti"))
+    return as_new_parcels(assessment.join(staged.select("parid"), "parid", "left_anti")).select(*PROPERTY_COLUMNS)
 
 
 def attach_assessments(staged: DataFrame, assessment: DataFrame) -> DataFrame:
@@ -148,14 +152,13 @@ def merge_rolls(staged: DataFrame, assessment: DataFrame) -> DataFrame:
     two assessed values (an ``AVROLL`` row stays one), so merging again into
     the output adds and changes nothing. Eligibility is not finalised here.
     """
-    left = staged.select(*PROPERTY_COLUMNS).withColumn("_left", F.lit(True))
-    right = as_new_parcels(assessment).select(
-        *[F.col(c).alias(f"_a_{c}") for c in PROPERTY_COLUMNS]
-    )
+    columns = PROPERTY_COLUMNS + DECISION_COLUMNS
+    left = staged.select(*columns).withColumn("_left", F.lit(True))
+    right = as_new_parcels(assessment).select(*[F.col(c).alias(f"_a_{c}") for c in columns])
     joined = left.join(right, left["parid"] == right["_a_parid"], "full_outer")
     matched_left = F.col("_left").isNotNull()
     out = []
-    for c in PROPERTY_COLUMNS:
+    for c in columns:
         if c in ("assessed_av", "exempt_av"):
             # A match takes the assessment's values; other rows keep their own.
             out.append(F.when(F.col("_a_parid").isNotNull(), F.col(f"_a_{c}")).otherwise(F.col(c)).alias(c))
@@ -187,7 +190,8 @@ def finalize_eligibility(merged: DataFrame, rules: RollRules = DEFAULT_RULES) ->
     """Clear ``eligible`` on fully exempt parcels outside incentive developments.
 
     Only fully exempt condo-lot rows can be spared, so only they are looked
-    up; every other row's key is spread so the join stays balanced.
+    up; every other row's key is spread so the join stays balanced. ``is_spared``
+    tells which rows their development spared.
     """
     devs = incentive_developments(merged, rules).select(
         F.col("boro").alias("_dev_boro"), F.col("block").alias("_dev_block"),
@@ -206,9 +210,21 @@ def finalize_eligibility(merged: DataFrame, rules: RollRules = DEFAULT_RULES) ->
     )
     spared = F.coalesce(devs["_incentive"], F.lit(False))
     demoted = fully_exempt(rules) & ~spared
-    return joined.select(
-        *[
-            (keyed["eligible"] & ~demoted).alias("eligible") if c == "eligible" else keyed[c]
-            for c in merged.columns
-        ]
+    decided = {"eligible": keyed["eligible"] & ~demoted, "is_spared": spared}
+    return joined.select(*[decided[c].alias(c) if c in decided else keyed[c] for c in merged.columns])
+
+
+def explain_eligibility(merged: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
+    """Why each supplemental parcel is flagged or not: the criteria it met, and what cleared or kept the flag.
+
+    ``outcome`` is ``not_matched`` without any criterion, ``coop_parent`` where the units are flagged instead,
+    ``fully_exempt`` where the exemption cleared the flag, ``incentive_kept`` where an exempt unit keeps it because
+    its whole development is exempt by an incentive, else ``flagged``.
+    """
+    outcome = (
+        F.when(F.size("criteria") == 0, "not_matched")
+        .when(F.col("is_coop_parent"), "coop_parent")
+        .when(fully_exempt(rules), F.when(F.col("is_spared"), "incentive_kept").otherwise("fully_exempt"))
+        .otherwise("flagged")
     )
+    return merged.filter("on_supplemental").select("parid", "criteria", outcome.alias("outcome"), "eligible")

@@ -14,6 +14,10 @@ from lotline.config import BOROUGHS, DEFAULT_RULES, RollRules
 from lotline.functions.parcels import is_unit, tier
 
 
+# A file without rows has a line in the row-count report too.
+SUPPLEMENTAL_FILES = ("TC1", "TC2")
+
+
 def _boro_short_name(boro):
     expr = F.when(F.lit(False), F.lit(None).cast("string"))
     for code, _display, short, _slug in BOROUGHS:
@@ -37,7 +41,8 @@ def reconcile_counts(
     """
     src = raw_supplemental.groupBy(F.col("source_file").alias("source")).agg(F.count(F.lit(1)).alias("source_rows"))
     loaded = staged.groupBy(F.col("source_file").alias("source")).agg(F.count(F.lit(1)).alias("loaded_rows"))
-    supp = src.join(loaded, "source", "full_outer").select(
+    files = F.explode(F.array(*[F.lit(f) for f in SUPPLEMENTAL_FILES]))
+    supp = raw_supplemental.sparkSession.range(1).select(files.alias("source")).join(src, "source", "left").join(loaded, "source", "left").select(
         "source",
         F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
         F.lit(0).cast("long").alias("dropped_rows"),
@@ -226,14 +231,16 @@ def _pct(num, den):
 
 def geocode_coverage(properties: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
     """Coverage of points, overall and on the supplemental roll, per borough and in total."""
-    dims = F.explode(F.array(_boro_short_name(F.col("boro")), F.lit("ALL")))
-    rows = properties.select(dims.alias("borough"), "latitude", "on_supplemental")
-    agg = rows.groupBy("borough").agg(
+    rows = properties.select(_boro_short_name(F.col("boro")).alias("borough"), "latitude", "on_supplemental")
+    per_boro = rows.groupBy("borough").agg(
         F.count(F.lit(1)).alias("properties"),
         F.count_if(F.col("latitude").isNotNull()).alias("with_coords"),
         F.count_if("on_supplemental").alias("supp"),
         F.count_if(F.col("on_supplemental") & F.col("latitude").isNotNull()).alias("_supp_coords"),
     )
+    # The total has a row even where no borough has one.
+    total = per_boro.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in per_boro.columns[1:]])
+    agg = per_boro.unionByName(total.withColumn("borough", F.lit("ALL")))
     return agg.select(
         "borough",
         "properties",

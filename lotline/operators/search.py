@@ -54,6 +54,12 @@ def trigram_postings(properties: DataFrame) -> DataFrame:
     return properties.select("parid", F.explode(texts).alias("gram"))
 
 
+def needed_postings(terms: DataFrame, properties: DataFrame) -> DataFrame:
+    """The part of the index that some terms can use: the parcels holding any of their 3-grams."""
+    needed = terms.filter(F.col("t").isNotNull()).select(F.explode(_grams(F.col("t"))).alias("gram")).distinct()
+    return trigram_postings(properties).join(needed, "gram", "left_semi")
+
+
 def match_candidates(terms: DataFrame, properties: DataFrame, postings: DataFrame | None = None) -> DataFrame:
     """(t, scope, parid) for every parcel matching a distinct (term, scope).
 

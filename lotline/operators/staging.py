@@ -31,6 +31,12 @@ PROPERTY_COLUMNS = (
     "eligible", "on_supplemental",
 )
 
+# Why a row is eligible or not: carried from staging through the merge, left out of the published table.
+DECISION_COLUMNS = ("criteria", "is_coop_parent", "is_spared")
+
+# Unit rows of one parcel are numbered with four digits.
+MOST_UNITS = 9_999
+
 
 def union_sources(sources: dict[str, DataFrame]) -> DataFrame:
     """Append raw roll files, tagging each row with its source file name."""
@@ -62,7 +68,7 @@ def assign_unit_keys(raw: DataFrame, strict: bool = True) -> DataFrame:
     n = F.row_number().over(w)
     number = F.lpad(n.cast("string"), 4, "0")
     if strict:
-        number = F.when(n > 9999, F.raise_error(F.lit("more than 9,999 unit rows under one parcel id"))).otherwise(
+        number = F.when(n > MOST_UNITS, F.raise_error(F.lit("more than 9,999 unit rows under one parcel id"))).otherwise(
             number
         )
     unit_key = F.concat(F.col("raw_parid"), F.lit("-U"), number)
@@ -87,8 +93,8 @@ def _with_parent_stats(raw: DataFrame) -> DataFrame:
     )
 
 
-def flag_provisional(rules: RollRules = DEFAULT_RULES) -> Column:
-    """The three-arm provisional surcharge flag over typed columns; never null.
+def surcharge_criteria(rules: RollRules = DEFAULT_RULES) -> Column:
+    """Which criteria of the surcharge a row meets: ``home``, ``condo`` and ``coop_unit``, in this order.
 
     Needs ``parid``, ``tax_class`` (trimmed), ``bldg_class`` (trimmed, blank as
     null) and ``fmv`` (long).
@@ -102,25 +108,30 @@ def flag_provisional(rules: RollRules = DEFAULT_RULES) -> Column:
     )
     arm2 = bc.startswith("R") & (fmv >= rules.unit_value_floor) & (~bc.isin("R0", "R9") | unit)
     arm3 = unit & (fmv >= rules.unit_value_floor)
-    return F.coalesce(arm1, F.lit(False)) | F.coalesce(arm2, F.lit(False)) | F.coalesce(arm3, F.lit(False))
+    return F.array_compact(F.array(F.when(arm1, "home"), F.when(arm2, "condo"), F.when(arm3, "coop_unit")))
+
+
+def flag_provisional(rules: RollRules = DEFAULT_RULES) -> Column:
+    """The provisional surcharge flag: whether any criterion holds; never null."""
+    return F.size(surcharge_criteria(rules)) > 0
 
 
 def type_supplemental(keyed: DataFrame, strict: bool = True) -> DataFrame:
     """Typed supplemental rows in the published column layout (values not yet merged)."""
     txt = blank_to_null
 
-    def strict_number(c, dtype, label):
-        return parse_number(c, dtype, label, strict)
+    def strict_number(c, dtype, label, required=False):
+        return parse_number(c, dtype, label, strict, required)
 
     keyed = keyed.withColumn("_owner_text", owner_text("owner"))
 
     return keyed.select(
         F.col("parid"),
-        strict_number("raw_parid", "long", "parcel id").alias("bbl"),
-        strict_number("boro", "smallint", "borough").alias("boro"),
-        strict_number("block", "int", "block").alias("block"),
-        strict_number("lot", "int", "lot").alias("lot"),
-        strict_number("taxyr", "smallint", "tax year").alias("tax_year"),
+        strict_number("raw_parid", "long", "parcel id", required=True).alias("bbl"),
+        strict_number("boro", "smallint", "borough", required=True).alias("boro"),
+        strict_number("block", "int", "block", required=True).alias("block"),
+        strict_number("lot", "int", "lot", required=True).alias("lot"),
+        strict_number("taxyr", "smallint", "tax year", required=True).alias("tax_year"),
         F.trim(F.coalesce(F.col("tax_class"), F.lit(""))).alias("tax_class"),
         txt("bldg_class").alias("bldg_class"),
         txt("owner").alias("owner"),
@@ -147,7 +158,7 @@ def type_supplemental(keyed: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def stage_supplemental(raw: DataFrame, rules: RollRules = DEFAULT_RULES, strict: bool = True) -> DataFrame:
-    """Typed, keyed, normalised supplemental rows carrying the provisional flag.
+    """Typed, keyed, normalised supplemental rows carrying the provisional flag and the reasons for it.
 
     ``raw`` is :func:`union_sources` of the roll files. Co-op parents (a plain
     row whose parcel id also has unit rows) are demoted, since their value is
@@ -165,8 +176,10 @@ def _finish_staging(staged: DataFrame, rules: RollRules, strict: bool) -> DataFr
     guarded_parid = F.when(
         dup, F.raise_error(F.concat(F.lit("repeated parcel id on the supplemental roll: "), F.col("parid")))
     ).otherwise(F.col("parid")) if strict else F.col("parid")
-    flagged = staged.withColumn("eligible", flag_provisional(rules) & ~coop_parent)
-    return flagged.withColumn("parid", guarded_parid).select(*PROPERTY_COLUMNS)
+    flagged = staged.withColumn("criteria", surcharge_criteria(rules)).withColumns(
+        {"eligible": (F.size("criteria") > 0) & ~coop_parent, "is_coop_parent": coop_parent, "is_spared": F.lit(False)}
+    )
+    return flagged.withColumn("parid", guarded_parid).select(*PROPERTY_COLUMNS, *DECISION_COLUMNS)
 
 
 def provisional_flags(raw: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotline.config import DEFAULT_RULES, RollRules
 from lotline.functions.parcels import guard_required
 from lotline.operators import assessment as av
-from lotline.operators import buildings, geocode, owners, quality, search, staging
+from lotline.operators import buildings, geocode, owners, quality, quarantine, search, staging
 from lotline.session import materialize
 from lotline.sources.raw import RollSources
 
@@ -42,9 +42,15 @@ class RollBuild:
     coordinates) are persisted once; ``properties``, ``owners``, ``map_dots``
     and the search index are checkpointed, cutting the build's long lineage. Use :func:`roll_build` to share one instance per session
     and folder.
+
+    Bad raw rows stop a build. With ``set_aside``, a fresh folder, they are written there instead, whole and with
+    their problems, and the build goes on without them.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, rules: RollRules = DEFAULT_RULES):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, rules: RollRules = DEFAULT_RULES, set_aside: str | None = None
+    ):
+        self.set_aside = set_aside
         self.spark = spark
         self.tables_dir = tables_dir
         self.rules = rules
@@ -53,9 +59,26 @@ class RollBuild:
 
     # --- raw and staged ------------------------------------------------------
     @property
-    def raw_supplemental(self) -> DataFrame:
+    def landed_supplemental(self) -> DataFrame:
         return staging.union_sources({"TC1": self.sources.tc1, "TC2": self.sources.tc2})
 
+    @cached_property
+    def judged(self) -> DataFrame:
+        """All raw rows with their problems; those that have any are written to ``set_aside``."""
+        judged = materialize(quarantine.judge_rows(self.landed_supplemental, self.sources.assessment_lines))
+        refused = judged.filter(F.size("problems") > 0)
+        refused.write.parquet(self.set_aside)
+        log.warning("raw rows set aside in %s: %s", self.set_aside, refused.count())
+        return judged
+
+    @property
+    def raw_supplemental(self) -> DataFrame:
+        return quarantine.accepted_supplemental(self.judged) if self.set_aside else self.landed_supplemental
+
+    @property
+    def assessment_lines(self) -> DataFrame:
+        return quarantine.accepted_lines(self.judged) if self.set_aside else self.sources.assessment_lines
+
     @cached_property
     def staged(self) -> DataFrame:
         """Staged supplemental rows, computed once (the merge and the gates share them)."""
@@ -64,11 +87,11 @@ class RollBuild:
     @cached_property
     def assessment(self) -> DataFrame:
         """Typed assessment parcels, computed once."""
-        return materialize(av.ingest_assessment(self.sources.assessment_lines), cut_lineage=False)
+        return materialize(av.ingest_assessment(self.assessment_lines), cut_lineage=False)
 
     @property
     def assessment_counts(self) -> DataFrame:
-        return av.assessment_line_counts(self.sources.assessment_lines)
+        return av.assessment_line_counts(self.assessment_lines)
 
     @cached_property
     def coordinates(self) -> DataFrame:
@@ -76,13 +99,10 @@ class RollBuild:
         return materialize(geocode.ingest_coordinates(self.sources.coordinate_pages, self.rules), cut_lineage=False)
 
     # --- merge and geocode ---------------------------------------------------
-    @property
-    def merged_provisional(self) -> DataFrame:
-        return av.merge_rolls(self.staged, self.assessment)
-
-    @property
+    @cached_property
     def merged(self) -> DataFrame:
-        return av.finalize_eligibility(self.merged_provisional, self.rules)
+        """Both rolls joined once, with the final flag and the reasons for it; geocoding and all merge reports read it."""
+        return materialize(av.finalize_eligibility(av.merge_rolls(self.staged, self.assessment), self.rules))
 
     @property
     def geocoded(self) -> DataFrame:
@@ -182,7 +202,7 @@ def forget_builds() -> None:
     """Drop every shared build (their cached tables are released)."""
     with _BUILDS_LOCK:
         for build in _BUILDS.values():
-            for name in ("staged", "assessment", "coordinates", "properties", "owners", "map_dots", "trigram_postings"):
+            for name in ("judged", "staged", "assessment", "coordinates", "merged", "properties", "owners", "map_dots", "trigram_postings"):
                 df = build.__dict__.pop(name, None)
                 if df is not None:
                     df.unpersist()

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from lotline.config import DEFAULT_RULES
 from lotline.functions.parcels import bbl_label, bbl_parts
 from lotline.functions.text import display_address, owner_key
-from lotline.operators import areas, assessment, buildings, detail, geocode, labels, owners, quality
-from lotline.operators import manifest, rankings, sampling, search, spatial, staging, throttle
+from lotline.operators import answers, areas, assessment, buildings, detail, geocode, labels, owners, quality
+from lotline.operators import manifest, quarantine, rankings, sampling, search, spatial, staging, throttle
 from lotline.plans import publish
 from lotline.plans.build import BUILD_COLUMNS, RollBuild, roll_build
-from lotline.session import shared_location
-from lotline.sources.raw import SUPPLEMENTAL_COLUMNS
+from lotline.session import lasting_location, shared_location
+from lotline.sources.raw import SUPPLEMENTAL_COLUMNS, RollSources, table_path
 
 
 def _b(spark: SparkSession, tables_dir: str) -> RollBuild:
@@ -34,7 +34,7 @@ def stage_supplemental(spark, tables_dir):
     """Both supplemental files typed, keyed and normalised, with the provisional flag."""
     b = _b(spark, tables_dir)
     b.check_staged_count()
-    return b.staged
+    return b.staged.select(*staging.PROPERTY_COLUMNS)
 
 
 def assign_unit_keys(spark, tables_dir):
@@ -84,6 +84,15 @@ def check_constraints(spark, tables_dir):
     return quality.check_constraints(staged, kept)
 
 
+def quarantine_rows(spark, tables_dir):
+    """Write every raw row that would stop the load to a quarantine table, and count them by parcel id and problem."""
+    b = _b(spark, tables_dir)
+    judged = quarantine.judge_rows(b.landed_supplemental, b.sources.assessment_lines)
+    location = shared_location(spark, "quarantine")
+    judged.filter(F.size("problems") > 0).write.parquet(location)
+    return quarantine.problem_report(spark.read.parquet(location))
+
+
 def sample_roll(spark, tables_dir):
     return sampling.sample_roll(_b(spark, tables_dir).raw_supplemental)
 
@@ -110,7 +119,12 @@ def merge_assessment(spark, tables_dir):
     """Merged rows; the easement, overlap, exemption and merge reports are logged."""
     b = _b(spark, tables_dir)
     b.log_merge_reports()
-    return b.merged
+    return b.merged.select(*staging.PROPERTY_COLUMNS)
+
+
+def explain_eligibility(spark, tables_dir):
+    """The surcharge criteria every supplemental parcel met, and what cleared or kept its flag."""
+    return assessment.explain_eligibility(_b(spark, tables_dir).merged)
 
 
 def flag_fully_exempt(spark, tables_dir):
@@ -118,7 +132,7 @@ def flag_fully_exempt(spark, tables_dir):
 
 
 def incentive_developments(spark, tables_dir):
-    return assessment.incentive_developments(_b(spark, tables_dir).merged_provisional)
+    return assessment.incentive_developments(_b(spark, tables_dir).merged)
 
 
 def finalize_eligibility(spark, tables_dir):
@@ -511,6 +525,26 @@ def throttle_requests(spark, tables_dir):
     return throttle.throttle_requests(_requests(spark, tables_dir, "request_log"))
 
 
+def answer_requests(spark, tables_dir):
+    """Route, status and result size of every request of the log, answered from a published snapshot.
+
+    The roll is built and published only where no snapshot of the same raw files and rules exists yet.
+    """
+    sources = RollSources(spark, tables_dir)
+    registry = lasting_location(spark, "snapshots")
+    raw = [table_path(tables_dir, name) for name in ("roll_tc1", "roll_tc2", "avroll_lines", "coord_pages")]
+
+    def tables():
+        b = _b(spark, tables_dir)
+        b.check_gates()
+        return {"properties": b.properties, "owners": b.owners, "map_dots": b.map_dots}
+
+    location = publish.published_snapshot(spark, registry, publish.input_fingerprint(spark, raw, repr(DEFAULT_RULES)), tables)
+    return answers.answer_requests(
+        sources.table("request_log"), *[publish.read_snapshot(spark, location, name) for name in ("properties", "owners", "map_dots")]
+    )
+
+
 def throttle_stream(spark, tables_dir):
     """The limiter run as a stream over the request log, returned from its sink."""
     from lotline.streaming.throttle import run_throttle_stream

@@ -4,6 +4,6 @@ SELECT p.parid,
        CASE WHEN o.owner_norm IS NOT NULL THEN
            'Owner of ' || format('{:,}', o.property_count)
            || CASE WHEN o.property_count = 1 THEN ' parcel' ELSE ' parcels' END
-           || coalesce(' (on the roll: ' || format('{:,}', o.roll_count) || ')', '')
+           || coalesce(CASE WHEN o.roll_count <> o.property_count THEN ' (on the roll: ' || format('{:,}', o.roll_count) || ')' END, '')
        END AS holdings_label
 FROM properties p LEFT JOIN owners o ON o.owner_norm = p.owner_norm

@@ -34,6 +34,12 @@ def shared_location(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/lotline-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_location(spark: SparkSession, name: str) -> str:
+    """A folder under the session's shared storage that later sessions find again by the same name."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/lotline-{name}"
+
+
 def materialize(df: DataFrame, cut_lineage: bool = True) -> DataFrame:
     """Compute ``df`` once; with ``cut_lineage``, also cut its lineage.
 
