@@ -11,9 +11,9 @@ Windows of one length are dealt into step groups that hold equally many tokens.
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_right, insort
 from collections import Counter
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lotline.llm.texts import column
 
@@ -33,6 +34,10 @@ BLOCK_TOKENS, STEP_TOKENS = 2 << 20, 16 * 2048
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The fast encoder fails on runs of white space somewhat longer than this.
+_LONG_RUN = 1 << 18
+_LONG_SPACE = re.compile(rf"\s{{{_LONG_RUN}}}")
+
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, window int, step_group long"
@@ -57,6 +62,20 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(Path(path).stem, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class TextEncoder:
+    """Token ids of texts: from the fast encoder, or from the tokenizer itself where white space runs on and on."""
+
+    def __init__(self, path: str) -> None:
+        self.encoding, self.model = load_encoding(path), Path(path).read_text()
+        self.tokenizer: Tokenizer | None = None
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) < _LONG_RUN or not _LONG_SPACE.search(text):
+            return self.encoding.encode(text, allowed_special="all")
+        self.tokenizer = self.tokenizer or Tokenizer.from_str(self.model)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 class Packer:
     """Packs blocks of documents, given as (document, first token, number of tokens)."""
 
@@ -117,14 +136,14 @@ def pack(
     Each input row is a document of its own, with whatever key it has. Tasks pack their own
     rows, ``block_tokens`` at a time, so no text is shuffled.
     """
-    encoding = docs.sparkSession.sparkContext.broadcast(load_encoding(tokenizer))
+    encoding = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer))
     rows = docs.select(column(docs, key).cast("long").alias("doc_id"), F.coalesce(column(docs, text), F.lit("")).alias("text"))
     names = [f.split()[0] for f in PIECES.split(", ")]
 
     def run(batches):
         packer = Packer(tiers, step_tokens, TaskContext.get().partitionId() << 36)
         keys, tokens, held = [], [], 0
-        encode = partial(encoding.value.encode, allowed_special="all")
+        encode = encoding.value.encode
         for batch in batches:
             for doc, body in zip(batch.column(0), batch.column(1)):
                 ids = encode(body.as_py())

@@ -2,7 +2,7 @@
 
 Archives are text files to Spark: a record ends in an empty line, so the text writer lays
 records out exactly, and the reader cuts a file at every version line.
-Where a payload contains that line itself, the record's declared length tells that
+Where a payload contains the beginning of such a line itself, the record's declared length tells that
 it goes on. Archives are compressed as a whole, so that one task reads each from start to end.
 """
 
@@ -12,7 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.session import materialize
+
 _VERSION = b"WARC/1.0\r\n"
+#: Versions 1.0 and 1.1 are read; their version lines begin alike.
+_CUT = b"WARC/1."
 CAPTURES = ("response", "revisit", "resource")
 #: Payloads below this size are kept with every capture.
 LEAST_REVISIT_BYTES = 1000
@@ -116,14 +120,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     archive, parts = file, None  # what comes before the first version line
                     continue
                 parts = [*(parts or []), piece]
-                record = _VERSION.join(parts)
+                record = _CUT.join(parts)
                 if _is_whole(record):
                     rows.append(_parse(record))
                     parts = None
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    lines = spark.read.option("lineSep", _VERSION.decode()).text(path)
+    lines = spark.read.option("lineSep", _CUT.decode()).text(path)
     return lines.select("_metadata.file_path", F.col("value").cast("binary").alias("value")).mapInArrow(run, RECORDS)
 
 
@@ -134,8 +138,9 @@ def assemble(records: DataFrame) -> DataFrame:
     or that names it, or else to the capture of a record that it names. ``capture``
     holds all columns of the capture's record. ``metadata`` is sorted by record id;
     of several requests the first by id is taken. Copies of a record count once; those that
-    belong to no capture are left out.
+    belong to no capture are left out. The records are kept in the session's shared folder, so that archives are parsed once.
     """
+    records = materialize(records)
     is_capture = F.col("record_type").isin(*CAPTURES)
     captures = records.filter(is_capture).select("record_id", F.struct("*").alias("capture")).dropDuplicates(["record_id"])
     named = records.select("record_id", "record_type", F.explode("concurrent_to").alias("other"))

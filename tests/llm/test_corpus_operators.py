@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
 import textwrap
@@ -148,6 +149,15 @@ def test_added_tokens_in_a_text_get_the_ids_of_the_tokenizer(spark):
         assert (ids, piece["doc_tokens"]) == (right, len(right))
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\u3000 "])
+def test_very_long_white_space_gets_the_ids_of_the_tokenizer(spark, space):
+    text = "a" + space * 2_000_000 + "b<|endoftext|>"
+    pieces = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), tokenizer_path()).collect()
+    ids = b"".join(bytes(p["ids"]) for p in sorted(pieces, key=lambda p: p["start"]))
+    right = Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids + [packing.END_OF_TEXT]
+    assert [int.from_bytes(ids[k : k + 4], "little") for k in range(0, len(ids), 4)] == right
+
+
 def test_toxicity_is_learned_from_labels_only_where_given(spark):
     r = random.Random(5)
     texts = [(i, " ".join(words(i + 50, 40) + (["nasty", "vile"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(400)]
@@ -228,6 +238,20 @@ def test_archive_round_trip_with_a_payload_that_imitates_a_record(spark, tmp_pat
     assert len(exchanges) == len(payloads) and exchanges["<r1>"]["request"] is None
 
 
+def test_archives_of_version_1_1_are_read(spark, tmp_path):
+    record = "WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <a>\r\nContent-Length: 9\r\n\r\na WARC/1.\r\n\r\n"
+    (tmp_path / "old.warc.gz").write_bytes(gzip.compress((record + record.replace("1.1", "1.0").replace("<a>", "<b>")).encode()))
+    got = {r["record_id"]: bytes(r["payload"]) for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert got == {"<a>": b"a WARC/1.", "<b>": b"a WARC/1."}
+
+
+def test_large_payloads_that_repeat_are_revisits(spark):
+    payloads = [b"x" * 999, b"x" * 999, b"y" * 1000, b"y" * 1000, b"y" * 1000, b"z" * 1000, None, b""]
+    marked = warc.mark_revisits(spark.createDataFrame(list(enumerate(payloads)), "id long, payload binary"), "id")
+    got = {r["id"]: (r["record_type"], r["first"]) for r in marked.collect()}
+    assert got == {i: ("revisit", 4) if i in (2, 3) else ("response", None) for i in range(8)}
+
+
 def test_events_fold_and_formatting_is_reversible(spark):
     odd = "\\<turn user></turn>\n\\l <"
     events = [
