@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,6 +123,24 @@ def test_incentive_development_threshold(spark, exempt_units, units, spared):
     assert all(r["eligible"] == spared for r in out)
 
 
+@pytest.mark.parametrize("most", [1, 40, 700, 20_000])
+def test_viewport_samples_equal_brute_force(spark, most):
+    r = random.Random(7)
+    points = [(f"g{i}", f"p{i % 2900}", r.choice([0, 0, 1, 1, 2, None]), r.uniform(-74.4, -73.6), r.uniform(40.4, 41.0)) for i in range(3000)]
+    boxes = [(0, -75.0, 40.4, -74.1, 41.0), (1, -74.4, 40.4, -73.5, 41.0), (2, -74.0, 40.7, -73.99, 40.71), (3, points[0][3], points[0][4], points[0][3], points[0][4])]
+    boxes += [(k, x, y, x + r.random() / 3, y + r.random() / 3) for k, x, y in ((k, r.uniform(-74.3, -73.8), r.uniform(40.45, 40.8)) for k in range(4, 20))]
+    dots = spark.createDataFrame(points, "gid string, parid string, tier int, longitude double, latitude double")
+    table = spark.createDataFrame(boxes, "box_id long, min_lng double, min_lat double, max_lng double, max_lat double")
+    (west, east), (south, north) = DEFAULT_RULES.clip_lng, DEFAULT_RULES.clip_lat
+    want = set()
+    for box, x0, y0, x1, y1 in boxes:
+        inside = [p for p in points if max(x0, west) <= p[3] <= min(x1, east) and max(y0, south) <= p[4] <= min(y1, north)]
+        others = sorted((p for p in inside if p[2] != 2), key=lambda p: (hashlib.md5(p[1].encode()).hexdigest(), p[1], p[0]))
+        want |= {(box, *p[:3]) for p in [*others[:most], *(p for p in inside if p[2] == 2)]}
+    got = spatial.viewport_sample(table, dots, replace(DEFAULT_RULES, viewport_sample=most)).collect()
+    assert len(got) == len(want) and {tuple(row) for row in got} == want
+
+
 def test_search_literals_and_short_terms(spark):
     props = spark.createDataFrame(
         [("1", "100% OWNER_A\\B", "1 MAIN ST", "1", True, 1)],
