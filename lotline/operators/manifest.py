@@ -1,4 +1,4 @@
-"""The entity manifest (pages worth listing) and the per-key response documents."""
+"""The entity manifest: pages worth listing."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotline.config import BOROUGHS
-from lotline.functions.labels import boro_name
-from lotline.functions.parcels import spread_null_key
 
 
 def uri_component(c) -> "F.Column":
@@ -51,40 +49,3 @@ def entity_manifest(
         F.concat(F.lit("/owner/"), uri_component(F.col("owner_norm"))).alias("path"), F.lit(0.6).alias("priority"),
     )
     return fixed.unionByName(zips).unionByName(parcels).unionByName(holders)
-
-
-def documents(properties: DataFrame, owners: DataFrame, area_stats: DataFrame) -> DataFrame:
-    """One JSON document per parcel, owner and area, as its page's response.
-
-    Parcel documents carry the parcel and its owner summary; owner documents
-    the summary and the mean value per holding; area documents the area
-    statistics with the borough's name. Columns: kind, key, document.
-    """
-    o = owners.select(F.col("owner_norm").alias("_on"), F.struct(*owners.columns).alias("owner_summary"))
-    keyed = properties.withColumn("_ok", spread_null_key("owner_norm", "parid"))
-    parcel_docs = keyed.join(o, keyed["_ok"] == o["_on"], "left").select(
-        F.lit("parcel").alias("kind"),
-        F.col("parid").alias("key"),
-        F.to_json(
-            F.struct(F.struct(*[properties[c] for c in properties.columns]).alias("parcel"), F.col("owner_summary")),
-            {"ignoreNullFields": "false"},
-        ).alias("document"),
-    )
-    mean = F.when(
-        F.col("property_count") > 0,
-        F.expr("(2 * total_fmv + property_count) div (2 * cast(property_count as bigint))"),
-    )
-    owner_docs = owners.select(
-        F.lit("owner").alias("kind"),
-        F.col("owner_norm").alias("key"),
-        F.to_json(
-            F.struct(F.struct(*owners.columns).alias("owner"), mean.alias("mean_fmv")), {"ignoreNullFields": "false"}
-        ).alias("document"),
-    )
-    name = F.when(F.col("area_type") == "boro", boro_name(F.col("area").cast("int")))
-    area_docs = area_stats.select(
-        F.col("area_type").alias("kind"),
-        F.col("area").alias("key"),
-        F.to_json(F.struct(F.struct(*area_stats.columns).alias("stats"), name.alias("name")), {"ignoreNullFields": "false"}).alias("document"),
-    )
-    return parcel_docs.unionByName(owner_docs).unionByName(area_docs)

@@ -14,6 +14,10 @@ from lotline.config import DEFAULT_RULES, RollRules
 from lotline.functions.parcels import spread_null_key, value_order
 from lotline.functions.text import strip_nul
 
+#: Owners whose parcels are never shuffled by owner, at most.
+FREQUENT_OWNERS = 1_000
+
+HOLDING_COLUMNS = ("other_parid", "address", "boro", "fmv", "eligible", "on_supplemental")
 OWNER_COLUMNS = ("owner_norm", "display_name", "property_count", "roll_count", "eligible_count", "total_fmv")
 
 
@@ -95,16 +99,27 @@ def owner_stats(owners: DataFrame) -> DataFrame:
     )
 
 
+def join_owners(rows: DataFrame, per_owner: DataFrame, owners: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``per_owner`` for their ``owner_norm``, or nulls.
+
+    Owners with a large share of all parcels are at most :data:`FREQUENT_OWNERS`, as shares add up to one. Their details
+    are sent to all tasks, so that their rows stay where they are; only the other rows, and those
+    without an owner, which are spread, are shuffled.
+    """
+    total = owners.agg(F.coalesce(F.sum("property_count"), F.lit(0))).first()[0]
+    frequent = owners.filter(F.col("property_count") * F.lit(FREQUENT_OWNERS).cast("long") >= total).select("owner_norm")
+    frequent = F.broadcast(frequent)
+    details = F.broadcast(per_owner.join(frequent, "owner_norm", "left_semi"))
+    staying = rows.join(frequent, "owner_norm", "left_semi").join(details, "owner_norm", "left")
+    others = rows.join(frequent, "owner_norm", "left_anti").withColumn("_key", spread_null_key("owner_norm", "parid"))
+    moved = others.join(per_owner.withColumnRenamed("owner_norm", "_key"), "_key", "left").drop("_key")
+    return staying.unionByName(moved)
+
+
 def with_owner(properties: DataFrame, owners: DataFrame) -> DataFrame:
     """Adds ``owner_display`` and ``property_count`` (1 without a known owner)."""
-    o = owners.select(
-        F.col("owner_norm").alias("_on"), F.col("display_name").alias("_dn"), F.col("property_count").alias("_pc")
-    )
-    # Parcels without an owner key get distinct never-matching keys, so they
-    # spread over the shuffle instead of meeting in one partition.
-    keyed = properties.withColumn("_ok", spread_null_key("owner_norm", "parid"))
-    joined = keyed.join(o, keyed["_ok"] == o["_on"], "left")
-    return joined.select(
+    names = owners.select("owner_norm", F.col("display_name").alias("_dn"), F.col("property_count").alias("_pc"))
+    return join_owners(properties, names, owners).select(
         *properties.columns,
         F.coalesce(F.col("_dn"), F.col("owner")).alias("owner_display"),
         F.coalesce(F.col("_pc"), F.lit(1)).cast("int").alias("property_count"),
@@ -159,23 +174,14 @@ def owner_portfolios(
 def other_holdings(properties: DataFrame, owners: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
     """For every owned parcel, up to k other parcels of its owner in value order.
 
-    Each owner's first k+1 rows are found once (a per-task limited window).
-    A parcel is then paired only with that short list, and its own place in
-    the list (if any) shifts the positions after it, so no parcel is ever
-    paired with its owner's whole portfolio.
+    Each owner's first k + 1 parcels are found once, as an array, and every parcel lists those that are not itself.
     """
     k = rules.other_holdings
-    multi = owners.filter(F.col("property_count") > 1).select("owner_norm")
-    owned = properties.join(multi, "owner_norm", "left_semi")
-    top = _value_ranked(owned, k + 1, "_r").select(
-        "owner_norm", "_r",
-        F.col("parid").alias("other_parid"), "address", "boro", "fmv", "eligible", "on_supplemental",
+    item = F.struct("position", F.col("parid").alias("other_parid"), "address", "boro", "fmv", "eligible", "on_supplemental")
+    first = _value_ranked(properties.filter("owner_norm IS NOT NULL"), k + 1).groupBy("owner_norm").agg(
+        F.array_sort(F.collect_list(item)).alias("held")
     )
-    self_rank = top.select(F.col("other_parid").alias("parid"), F.col("_r").alias("_self_r"))
-    viewers = owned.select("parid", "owner_norm").join(self_rank, "parid", "left")
-    pairs = viewers.join(top, "owner_norm").filter(F.col("other_parid") != F.col("parid"))
-    position = F.col("_r") - F.when(F.col("_self_r").isNotNull() & (F.col("_r") > F.col("_self_r")), 1).otherwise(0)
-    return pairs.select(
-        "parid", position.cast("int").alias("position"), "other_parid",
-        "address", "boro", "fmv", "eligible", "on_supplemental",
-    ).filter(F.col("position") <= k)
+    listed = join_owners(properties.select("parid", "owner_norm"), first, owners)
+    others = F.slice(F.filter("held", lambda x: x["other_parid"] != F.col("parid")), 1, k)
+    rows = listed.select("parid", F.posexplode(others).alias("position", "other"))
+    return rows.select("parid", (F.col("position") + 1).alias("position"), *[F.col(f"other.{c}") for c in HOLDING_COLUMNS])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lotline.config import DEFAULT_RULES
 from lotline.functions.parcels import bbl_label, bbl_parts
 from lotline.functions.text import display_address, owner_key
-from lotline.operators import answers, areas, assessment, buildings, detail, geocode, labels, owners, quality
+from lotline.operators import answers, areas, assessment, buildings, detail, documents, geocode, labels, owners, quality
 from lotline.operators import manifest, quarantine, rankings, sampling, search, spatial, staging, throttle
 from lotline.plans import publish
 from lotline.plans.build import BUILD_COLUMNS, RollBuild, roll_build
@@ -439,8 +439,7 @@ def unit_labels(spark, tables_dir):
 
 def property_detail(spark, tables_dir):
     b = _b(spark, tables_dir)
-    holdings = owners.other_holdings(b.properties, b.owners)
-    return detail.property_detail(_requests(spark, tables_dir, "parcel_lookups"), b.properties, b.owners, holdings)
+    return documents.property_detail(_requests(spark, tables_dir, "parcel_lookups"), b.properties, b.owners)
 
 
 # --- map -----------------------------------------------------------------------------
@@ -474,9 +473,10 @@ def export_geojson(spark, tables_dir):
 
 
 def export_documents(spark, tables_dir):
-    """Parcel, owner and area documents, one JSON line per key, returned as read back."""
+    """The responses of all parcels, owners and areas and the site statistics, one JSON line per key, returned as read back."""
     b = _b(spark, tables_dir)
-    docs = manifest.documents(b.properties, b.owners, areas.area_stats(b.properties))
+    reports, site = areas.area_report(b.properties, b.owners), rankings.site_stats(b.properties, b.owners)
+    docs = documents.export_documents(b.properties, b.owners, reports, site)
     return publish.write_json_lines(docs, shared_location(spark, "documents"))
 
 
@@ -512,8 +512,8 @@ def dot_labels(spark, tables_dir):
 
 
 def format_report(spark, tables_dir):
-    props = _b(spark, tables_dir).properties
-    return labels.format_report(props, areas.area_stats(props))
+    b = _b(spark, tables_dir)
+    return labels.format_report(b.properties, b.owners, areas.area_stats(b.properties))
 
 
 # --- request log -------------------------------------------------------------------

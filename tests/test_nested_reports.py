@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
-from lotline.operators import areas, detail, owners
+import json
+
+from pyspark.sql import functions as F
+
+from lotline.functions.labels import money_headline
+from lotline.operators import areas, detail, documents, labels, owners
+from lotline.plans import jobs
 from lotline.plans.build import RollBuild
+from tests.golden import KEYS, write_golden_tables
 
 
 def test_area_report_embeds_the_area_lists(spark, sf001):
@@ -26,8 +33,10 @@ def test_area_report_embeds_the_area_lists(spark, sf001):
 def test_property_detail_embeds_units_and_holdings(spark, sf001):
     b = RollBuild(spark, sf001)
     requests = b.sources.table("parcel_lookups")
-    holdings = owners.other_holdings(b.properties, b.owners)
-    docs = {r["request_id"]: r for r in detail.property_detail(requests, b.properties, b.owners, holdings).collect()}
+    holdings = {}
+    for r in owners.other_holdings(b.properties, b.owners).collect():
+        holdings.setdefault(r["parid"], []).append((r["position"], r["other_parid"]))
+    docs = {r["request_id"]: r for r in documents.property_detail(requests, b.properties, b.owners).collect()}
     assert set(docs) == {r["request_id"] for r in detail.lookup_parcels(requests, b.properties).collect()}
     units = {}
     for r in detail.building_units(requests, b.properties).collect():
@@ -36,5 +45,64 @@ def test_property_detail_embeds_units_and_holdings(spark, sf001):
         building = doc["building"]
         listed = [(u["position"], u["parid"]) for u in building["units"]] if building else []
         assert listed == sorted(units.get(rid, [])), rid
-        assert len(doc["other_holdings"]) <= 50
-        assert all(h["other_parid"] != doc["parid"] for h in doc["other_holdings"])
+        assert [(h["position"], h["other_parid"]) for h in doc["other_holdings"]] == sorted(holdings.get(doc["parid"], []))
+
+
+def test_documents_of_a_hand_worked_roll(spark):
+    """A co-op unit, a condo unit, a parcel alone on its lot, and an owner of several parcels."""
+    tables = write_golden_tables(spark)
+    found = {(r["kind"], r["key"]): json.loads(r["document"]) for r in jobs.export_documents(spark, tables).collect()}
+    unit = found["parcel", KEYS["g"]]
+    building = unit["building"]
+    assert (building["building_record"]["parid"], building["is_building_record"]) == (KEYS["f"], False)
+    assert (building["record_unit_count"], building["unit_count"], building["truncated"]) == (2, 2, False)
+    assert [u["parid"] for u in building["units"]] == [KEYS["h"], KEYS["g"]]
+    assert [h["other_parid"] for h in unit["other_holdings"]] == [KEYS["f"], KEYS["h"]]
+    assert unit["owner_summary"]["property_count"] == 3
+    condo = found["parcel", KEYS["e"]]
+    assert condo["owner_summary"] is None and condo["other_holdings"] == []
+    assert condo["building"]["building_record"] is None
+    assert [u["parid"] for u in condo["building"]["units"]] == [KEYS["d"], KEYS["e"]]
+    assert found["parcel", KEYS["a"]]["building"] is None and found["parcel", KEYS["a"]]["parcel"]["eligible"]
+    acme = found["owner", "ACME LLC"]
+    assert [p["parid"] for p in acme["properties"]] == [KEYS["c"], KEYS["a"], KEYS["b"], KEYS["k"]]
+    assert (acme["mean_fmv"], acme["truncated"]) == (4_500_025, False)
+    assert found["boro", "1"]["all_count"] == 10 and found["boro", "1"]["top_owners"] and ("zip", "10001") in found
+    assert found["site", ""]
+
+
+def test_summaries_vary_with_building_and_portfolio(spark):
+    rows = [
+        ("p1", "1 ELM ST", 1, "A1", 6_000_000, True, True, 3), ("p2", "2 ELM ST", 1, "R9", 7, True, True, 1),
+        ("p2-U0001", "2 ELM ST", 3, "R9", None, False, True, 1), ("p4", "4 ELM ST", 1, "R0", 7, False, False, 1_200),
+    ]
+    schema = "parid string, address string, boro smallint, bldg_class string, fmv long, eligible boolean, on_supplemental boolean, property_count int"
+    table = spark.createDataFrame(rows, schema).withColumns({"bbl": F.lit(1000010001).cast("long")})
+    assert [r[0] for r in table.orderBy("address", "parid").select(labels.parcel_summary()).collect()] == [
+        "1 ELM ST, Manhattan has a market value of $6,000,000. It may be subject to the pied-a-terre surcharge. Its owner holds 3 parcels in the city.",
+        "2 ELM ST, Manhattan is a whole building that the city values at $7. The building may be subject to the pied-a-terre surcharge.",
+        "2 ELM ST, Brooklyn has no market value on file. It is on the supplemental roll, but does not meet the surcharge screen.",
+        "4 ELM ST, Manhattan is a whole building that the city values at $7. The building is on the city roll only. Its owner holds 1,200 parcels in the city.",
+    ]
+
+
+def test_headline_money(spark):
+    amounts = [1_020_000_000_000, 4_700_000_000, 12_000_000, 950_000, 0, -5_000_000, None]
+    table = spark.createDataFrame([(a,) for a in amounts], "v long")
+    assert [r[0] for r in table.select(money_headline("v")).collect()] == ["$1.02T", "$4.7B", "$12.0M", "$950,000", "$0", "-$5.0M", "—"]
+
+
+def test_an_owner_of_half_the_roll_does_not_fill_one_task(spark):
+    rows = spark.range(40_000).repartition(8).select(
+        F.col("id").cast("string").alias("parid"), F.when(F.col("id") % 2 == 0, "CITY").otherwise(F.concat(F.lit("O"), F.col("id").cast("string"))).alias("owner_norm"),
+        F.lit("x").alias("owner"),
+    )
+    held = rows.groupBy("owner_norm").agg(F.count("*").cast("int").alias("property_count")).withColumn("display_name", F.lower("owner_norm"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = owners.with_owner(rows, held).withColumn("task", F.spark_partition_id())
+        tasks = sorted(r["count"] for r in found.groupBy("task").count().collect())
+        assert found.filter("owner_display = 'city' AND property_count = 20000").count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(tasks) == 40_000 and tasks[-1] <= 2 * tasks[len(tasks) // 2]
