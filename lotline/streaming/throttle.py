@@ -1,13 +1,12 @@
 """The request limiter as a Structured Streaming job over an arriving request log.
 
-Rows are read with a declared schema, copies dropped by ``event_id`` within
-the watermark, and each client's bucket kept in state by
-``applyInPandasWithState``. Requests may arrive up to the late tolerance
-after their timestamp, so a client's new requests wait in its state until
-the watermark passes them and are then decided in (ts, event_id) order:
-the output equals the batch replay. Once a finite log has ended, :func:`drain`
-decides the requests that still wait in the saved state. A bucket idle for ``burst / rate``
-seconds is full, so its state is dropped then. A file sink plus the
+Rows are read with a declared schema and copies dropped by ``event_id`` within
+the watermark. Requests may arrive up to the late tolerance after their timestamp, so a client's new requests are appended to a
+list in its state, until a timer tells that the watermark has passed them. They are then
+decided in (ts, event_id) order: the output equals the batch replay. Timers end on full steps of five minutes, so that a
+request is carried over a few times at most, however often batches run, and a client without new or due requests
+costs nothing. A bucket idle for ``burst / rate`` seconds is full, and its state is dropped by a timer. Once a finite log has ended,
+:func:`drain` decides the requests that still wait in the saved state. A file sink plus the
 checkpoint make a restart neither lose nor repeat output rows.
 """
 
@@ -21,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from lotline.config import DEFAULT_RULES, RollRules
 from lotline.operators.throttle import (
@@ -46,14 +46,13 @@ REQUEST_LOG_SCHEMA = T.StructType(
     ]
 )
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("tokens", T.DoubleType()),
-        T.StructField("last_us", T.LongType()),
-        T.StructField("waiting_ids", T.ArrayType(T.LongType())),
-        T.StructField("waiting_us", T.ArrayType(T.LongType())),
-    ]
-)
+BUCKET_STATE = "tokens double, last_us long"
+WAITING_STATE = "event_id long, ts_us long"
+STEP_MS = 300_000
+
+# The state store that keeps each entry of a client's state by itself.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _decide(client: str, requests: list[tuple[int, int]], rate: float, burst: float, tokens, last_us):
@@ -73,51 +72,53 @@ def _decide(client: str, requests: list[tuple[int, int]], rate: float, burst: fl
     return decisions, tokens, last_us
 
 
-def _bucket_state_fn(rate: float, burst: float):
-    gap_us = math.ceil(burst / rate * 1e6) if rate > 0 else None
+class Buckets(StatefulProcessor):
+    """The token bucket of each client, and the requests that wait for the watermark."""
 
-    def step(key, pdfs, state):
-        client = key[0]
-        if state.exists:
-            tokens, last_us, waiting_ids, waiting_us = state.get
-            pending = list(zip(waiting_ids, waiting_us))
-        else:
-            tokens, last_us, pending = None, None, []
-        if last_us is not None and last_us < 0:
-            last_us = None
-        for pdf in pdfs:
-            pending.extend(
-                (int(e), int(t)) for e, t in zip(pdf["event_id"].to_numpy(), pdf["ts_us"].to_numpy())
-            )
-        watermark_us = max(0, state.getCurrentWatermarkMs()) * 1000
-        pending.sort(key=lambda r: (r[1], r[0]))
-        ready = [r for r in pending if r[1] < watermark_us]
-        waiting = [r for r in pending if r[1] >= watermark_us]
-        out = []
+    def __init__(self, rate: float, burst: float) -> None:
+        self.rate, self.burst = rate, burst
+        self.gap_us = math.ceil(burst / rate * 1e6) if rate > 0 else 0
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.bucket = handle.getValueState("bucket", BUCKET_STATE)
+        self.waiting = handle.getListState("waiting", WAITING_STATE)
+
+    def _wake_after(self, ts_us: int) -> None:
+        """Have the timer run once the watermark has passed the step of a request."""
+        self.handle.registerTimer((ts_us // 1000 // STEP_MS + 1) * STEP_MS)
+
+    def handleInputRows(self, key, rows, timerValues):
+        new = [row for pdf in rows for row in zip(pdf["event_id"].tolist(), pdf["ts_us"].tolist())]
+        self.waiting.appendList(new)
+        self._wake_after(min(us for _, us in new))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        watermark_ms = timerValues.getCurrentWatermarkInMs()
+        passed_us = watermark_ms // STEP_MS * STEP_MS * 1000
+        requests = sorted(self.waiting.get(), key=lambda r: (r[1], r[0]))
+        ready = [tuple(r) for r in requests if r[1] < passed_us]
+        later = [tuple(r) for r in requests[len(ready) :]]
+        tokens, last_us = self.bucket.get() if self.bucket.exists() else (None, None)
         if ready:
-            decisions, tokens, last_us = _decide(client, ready, rate, burst, tokens, last_us)
-            out.append(decisions)
-        idle_full = last_us is not None and gap_us is not None and watermark_us - last_us >= gap_us
-        if not waiting and (last_us is None or idle_full):
-            # A missing bucket is a full one: drop idle state.
-            if state.exists:
-                state.remove()
+            decisions, tokens, last_us = _decide(key[0], ready, self.rate, self.burst, tokens, last_us)
+            if later:
+                self.waiting.put(later)
+            else:
+                self.waiting.clear()
+            yield decisions
+        if later:
+            self._wake_after(later[0][1])
+        full_ms = 0 if last_us is None else (last_us + self.gap_us) // 1000 + 1
+        if full_ms <= watermark_ms:
+            self.bucket.clear()  # a missing bucket is a full one
         else:
-            state.update(
-                (
-                    float(tokens) if tokens is not None else float(burst),
-                    last_us if last_us is not None else -1,
-                    [r[0] for r in waiting],
-                    [r[1] for r in waiting],
-                )
-            )
-            if waiting:
-                state.setTimeoutTimestamp(waiting[0][1] // 1000)
-            elif gap_us is not None:
-                state.setTimeoutTimestamp((last_us + gap_us) // 1000 + 1)
-        yield from out
-
-    return step
+            self.bucket.update((float(tokens), int(last_us)))
+            self.handle.registerTimer(full_ms)
+
+    def close(self) -> None:
+        """Nothing is held open."""
 
 
 def throttle_stream(events: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
@@ -127,12 +128,8 @@ def throttle_stream(events: DataFrame, rules: RollRules = DEFAULT_RULES) -> Data
         .dropDuplicatesWithinWatermark(["event_id"])
         .select("event_id", "ts", client_key().alias("client_key"), F.unix_micros("ts").alias("ts_us"))
     )
-    walked = keyed.groupBy("client_key").applyInPandasWithState(
-        _bucket_state_fn(rules.rate_per_sec, rules.burst),
-        WALK_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        "EventTimeTimeout",
+    walked = keyed.groupBy("client_key").transformWithStateInPandas(
+        Buckets(rules.rate_per_sec, rules.burst), WALK_SCHEMA, "Append", "EventTime"
     )
     return decisions_from_walk(walked)
 
@@ -163,7 +160,12 @@ def start_throttle_stream(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    before = spark.conf.get(_STATE_STORE_SETTING)
+    spark.conf.set(_STATE_STORE_SETTING, STATE_STORE)
+    try:
+        return writer.start()  # the query keeps the settings that it starts with
+    finally:
+        spark.conf.set(_STATE_STORE_SETTING, before)
 
 
 def _waiting_decisions(rate: float, burst: float):
@@ -173,7 +175,8 @@ def _waiting_decisions(rate: float, burst: float):
         for pdf in batches:
             for client, tokens, last_us, ids, stamps in pdf.itertuples(index=False):
                 requests = sorted(zip(ids.tolist(), stamps.tolist()), key=lambda r: (r[1], r[0]))
-                yield _decide(client, requests, rate, burst, tokens, last_us if last_us >= 0 else None)[0]
+                known = not pd.isna(tokens)
+                yield _decide(client, requests, rate, burst, tokens if known else None, int(last_us) if known else None)[0]
 
     return run
 
@@ -186,8 +189,12 @@ def drain(spark: SparkSession, location: str, rules: RollRules = DEFAULT_RULES)
     from each client's bucket there; everything else is what the stream wrote.
     """
     emitted = spark.read.schema(DECISION_SCHEMA).parquet(f"{location}/out")
-    buckets = spark.read.format("statestore").load(f"{location}/checkpoint")
-    waiting = buckets.select("key.client_key", "value.groupState.*").filter(F.size("waiting_ids") > 0)
+    state = spark.read.format("statestore").option("path", f"{location}/checkpoint")
+    buckets = state.option("stateVarName", "bucket").load().select("key.client_key", "value.*")
+    waiting = state.option("stateVarName", "waiting").load().select("key.client_key", "list_element.*")
+    waiting = waiting.groupBy("client_key").agg(F.collect_list(F.struct("event_id", "ts_us")).alias("rows"))
+    waiting = waiting.select("client_key", F.col("rows.event_id").alias("ids"), F.col("rows.ts_us").alias("stamps"))
+    waiting = waiting.join(buckets, "client_key", "left").select("client_key", "tokens", "last_us", "ids", "stamps")
     decided = waiting.mapInPandas(_waiting_decisions(rules.rate_per_sec, rules.burst), WALK_SCHEMA)
     return emitted.unionByName(decisions_from_walk(decided))
 

@@ -49,13 +49,14 @@ def test_stream_equals_batch(spark):
     # The stream reads the arrival folders as they would land, one per trigger.
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    for name in sorted(os.listdir(source)):
-        for part in sorted(os.listdir(os.path.join(source, name))):
-            if part.endswith(".parquet"):
-                os.link(os.path.join(source, name, part), os.path.join(landing, f"{name}-{part}"))
     location = os.path.join(scratch, "out")
-    query = start_throttle_stream(spark, landing, location)
-    query.awaitTermination()
+    names = sorted(os.listdir(source))
+    for landed in (names[:3], names[3:]):  # the second run goes on from the checkpoint of the first
+        for name in landed:
+            for part in sorted(os.listdir(os.path.join(source, name))):
+                if part.endswith(".parquet"):
+                    os.link(os.path.join(source, name, part), os.path.join(landing, f"{name}-{part}"))
+        start_throttle_stream(spark, landing, location).awaitTermination()
     emitted = spark.read.parquet(os.path.join(location, "out"))
     batch = {r["event_id"]: tuple(r) for r in throttle.throttle_requests(log).collect()}
     streamed = [tuple(r) for r in emitted.select(*throttle.DECISION_SCHEMA.fieldNames()).collect()]
