@@ -71,6 +71,9 @@ def match_candidates(terms: DataFrame, properties: DataFrame, postings: DataFram
     distinct_terms = terms.filter(F.col("t").isNotNull()).select("t", "scope").distinct()
     if postings is None:
         postings = trigram_postings(properties)
+    # Only the lists of the terms' own 3-grams are counted and read.
+    needed = distinct_terms.select(F.explode(_grams(F.col("t"))).alias("gram")).distinct()
+    postings = postings.join(needed, "gram", "left_semi")
     df = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     term_grams = distinct_terms.select("t", "scope", F.explode(_grams(F.col("t"))).alias("gram"))
     rated = term_grams.join(df, "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
@@ -126,12 +129,11 @@ def search_parcels(
     )
     matches = match_candidates(terms, properties, postings).withColumn("_q", match_quality())
     order = [F.asc("_q"), F.desc("on_supplemental"), F.col("fmv").desc_nulls_last(), F.asc("parid")]
-    # No page reaches past this position, so each slice keeps at most this many rows.
-    deepest = rules.search_max_offset + rules.search_max_size
-    sliced = matches.withColumn("_slice", F.pmod(F.xxhash64("parid"), F.lit(RANK_SLICES)))
+    # No page of a term reaches past its depth, so each slice keeps at most that many rows.
+    sliced = matches.join(depth, ["t", "scope"]).withColumn("_slice", F.pmod(F.xxhash64("parid"), F.lit(RANK_SLICES)))
     in_slice = Window.partitionBy("t", "scope", "_slice").orderBy(*order)
-    head = sliced.withColumn("_sp", F.row_number().over(in_slice)).filter(F.col("_sp") <= deepest)
-    ranked = head.join(depth, ["t", "scope"]).withColumn(
+    head = sliced.withColumn("_sp", F.row_number().over(in_slice)).filter(F.col("_sp") <= F.col("_depth"))
+    ranked = head.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("t", "scope").orderBy(*order))
     ).filter(F.col("_pos") <= F.col("_depth"))
     page = terms.join(ranked.select("t", "scope", "parid", "_pos"), ["t", "scope"]).filter(

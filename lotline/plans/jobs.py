@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from lotline.config import DEFAULT_RULES
 from lotline.functions.parcels import bbl_label, bbl_parts
 from lotline.functions.text import display_address, owner_key
-from lotline.operators import answers, areas, assessment, buildings, detail, documents, geocode, labels, owners, quality
-from lotline.operators import manifest, quarantine, rankings, sampling, search, spatial, staging, throttle
+from lotline.operators import answers, areas, assessment, audits, buildings, detail, documents, geocode, labels, owners, quality
+from lotline.operators import manifest, quarantine, rankings, sampling, search, spatial, spellings, staging, throttle
 from lotline.plans import publish
-from lotline.plans.build import BUILD_COLUMNS, RollBuild, roll_build
-from lotline.session import lasting_location, shared_location
+from lotline.plans.build import BUILD_COLUMNS, RollBuild, log, roll_build
+from lotline.session import lasting_location, materialize, shared_location
 from lotline.sources.raw import SUPPLEMENTAL_COLUMNS, RollSources, table_path
 
 
@@ -131,6 +131,21 @@ def flag_fully_exempt(spark, tables_dir):
     return _b(spark, tables_dir).merged.select("parid", assessment.fully_exempt().alias("fully_exempt"))
 
 
+def revalued_flags(spark, tables_dir):
+    """Parcels that would enter or leave the surcharge under another valuation of the assessment roll."""
+    b = _b(spark, tables_dir)
+    return audits.revalued_flags(b.merged, b.assessment_lines)
+
+
+def audit_field_map(spark, tables_dir):
+    """How often each assessment field carries each supplemental column; warns where another field fits better than the loaded one."""
+    b = _b(spark, tables_dir)
+    audit = materialize(audits.audit_field_map(b.landed_supplemental, b.sources.assessment_lines))
+    for row in audits.better_fields(audit).collect():
+        log.warning("field %s carries %s more often than the loaded field: %s", row["field_no"], row["column_name"], row.asDict())
+    return audit
+
+
 def incentive_developments(spark, tables_dir):
     return assessment.incentive_developments(_b(spark, tables_dir).merged)
 
@@ -381,6 +396,11 @@ def _requests(spark, tables_dir, name):
     return _b(spark, tables_dir).sources.table(name)
 
 
+def link_owner_spellings(spark, tables_dir):
+    """Owners that are probably one holder under different spellings, with their joint holdings."""
+    return spellings.link_owner_spellings(_b(spark, tables_dir).owners)
+
+
 def lookup_owners(spark, tables_dir):
     return owners.lookup_owners(_requests(spark, tables_dir, "owner_lookups"), _b(spark, tables_dir).owners)
 
@@ -459,6 +479,14 @@ def nearby_buildings(spark, tables_dir):
     return spatial.nearby_buildings(_requests(spark, tables_dir, "map_probes"), _b(spark, tables_dir).map_dots)
 
 
+def map_tiles(spark, tables_dir):
+    """The tiles of the whole map on all zoom levels, written by zoom and returned as read back."""
+    tiles = spatial.map_tiles(_b(spark, tables_dir).map_dots)
+    location = shared_location(spark, "tiles")
+    tiles.sortWithinPartitions("zoom", "x", "y").write.partitionBy("zoom").parquet(location)
+    return spark.read.schema(tiles.schema).parquet(location).select(tiles.columns)
+
+
 def export_points(spark, tables_dir):
     """Every dot's point tuple, written as gzip JSON lines and returned as read back."""
     points = spatial.export_points(_b(spark, tables_dir).map_dots)
