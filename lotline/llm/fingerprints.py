@@ -14,10 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-#: Hashes are spread over 0 to 2**63 - 1; one in 16 lies below the limit.
-ONE_IN = 16
+#: Hashes are spread over 0 to 2**63 - 1; one in four lies below the limit.
+ONE_IN = 4
 LIMIT = (1 << 63) // ONE_IN
-LEAST = 16
+LEAST = 128
 _HIGHEST = (1 << 63) - 1
 
 
@@ -60,26 +60,43 @@ def _covered(f: Column) -> Column:
     )
 
 
-def _shares(a: Column, b: Column) -> tuple[Column, Column, Column]:
-    bound = F.least(_covered(a), _covered(b))
+def _once(value: Column, use) -> Column:
+    """``use`` applied to a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def below(f: Column) -> Column:
+
+def _compared(a: Column, b: Column, use) -> Column:
+    """``use`` applied to the number of hashes in ``both``, ``in_a`` and ``in_b``, as far as both fingerprints reach."""
+
+    def below(f: Column, bound: Column) -> Column:
         return F.size(F.filter(f, lambda h: h <= bound))
 
-    return F.size(F.array_intersect(a, b)), below(a), below(b)
+    def count(pair: Column) -> Column:
+        return _once(
+            F.least(_covered(pair["a"]), _covered(pair["b"])),
+            lambda bound: F.struct(
+                F.size(F.array_intersect(pair["a"], pair["b"])).alias("both"),
+                below(pair["a"], bound).alias("in_a"), below(pair["b"], bound).alias("in_b"),
+                F.size(pair["a"]).alias("size_a"),
+            ),
+        )
+
+    return _once(_once(F.struct(a.alias("a"), b.alias("b")), count), use)
 
 
 def similarity(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity of two texts, 0 to 1; two empty ones are alike."""
-    both, in_a, in_b = _shares(a, b)
-    either = in_a + in_b - both
-    return F.when(either > 0, both / either).when(F.size(a) + F.size(b) == 0, F.lit(1.0)).otherwise(F.lit(0.0))
+
+    def share(n: Column) -> Column:
+        either = n["in_a"] + n["in_b"] - n["both"]
+        return F.when(either > 0, n["both"] / either).otherwise(F.lit(1.0))
+
+    return _compared(a, b, share)
 
 
 def containment(a: Column, b: Column) -> Column:
     """Estimated share of the first text's shingles that the second holds; an empty text is contained."""
-    both, in_a, _ = _shares(a, b)
-    return F.when(in_a > 0, both / in_a).when(F.size(a) == 0, F.lit(1.0)).otherwise(F.lit(0.0))
+    return _compared(a, b, lambda n: F.when(n["in_a"] > 0, n["both"] / n["in_a"]).otherwise((n["size_a"] == 0).cast("double")))
 
 
 def merge(a: Column, b: Column) -> Column:

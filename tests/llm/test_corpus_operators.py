@@ -276,3 +276,15 @@ def test_fingerprints_estimate_likeness_and_containment(spark):
         fingerprints.similarity(f["a"], f["b"]), fingerprints.containment(f["c"], f["a"]), fingerprints.similarity(f["a"], f["d"])
     ).first()
     assert near == pytest.approx(1 / 3, abs=0.1) and inside > 0.9 and empty == 0
+
+
+def test_fingerprints_of_short_texts_are_close_to_the_exact_similarity(spark):
+    texts, r = [], random.Random(8)
+    for seed in range(60):
+        a = words(seed + 900, r.randint(40, 400))
+        texts.append((" ".join(a), " ".join(a[: -len(a) // r.randint(2, 20)] + words(seed, r.randint(0, 60)))))
+    prints = [fingerprints.fingerprint(F.col(c)) for c in "ab"]
+    got = [row[0] for row in spark.createDataFrame(texts, "a string, b string").select(fingerprints.similarity(*prints)).collect()]
+    exact = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in texts]
+    off = [abs(x - y) for x, y in zip(got, exact)]
+    assert sum(off) / len(off) < 0.03 and max(off) < 0.15
