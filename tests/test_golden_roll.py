@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.operators import areas, buildings, detail, rankings, search
+from lotline.plans import jobs
 from lotline.plans.build import RollBuild
 from tests.golden import KEYS, write_golden_tables
 
@@ -137,3 +138,21 @@ def test_reconcile_counts(build):
     assert rows["AVROLL"]["lost_rows"] == 0
     assert rows["COORDS"]["loaded_rows"] == 4
     assert all(r["ok"] for r in rows.values())
+
+
+def test_pages_worth_listing(spark, build):
+    pages = {(r["kind"], r["key"]): (r["path"], r["priority"]) for r in jobs.entity_manifest(spark, build.tables_dir).collect()}
+    assert pages["home", ""] == ("/", 1.0) and pages["leaderboards", ""] == ("/leaderboards", 0.9)
+    assert pages["borough", "5"] == ("/borough/staten-island", 0.8) and pages["zip", "10001"] == ("/zip/10001", 0.7)
+    assert pages["property", KEYS["g"]] == ("/property/1000100050-U0002", 0.7) and ("property", KEYS["k"]) not in pages
+    assert pages["owner", "ACME LLC"] == ("/owner/ACME%20LLC", 0.6)
+    assert sum(kind == "borough" for kind, _ in pages) == 5
+
+
+def test_every_label_of_a_parcel(spark, build):
+    found = {r["parid"]: r for r in jobs.label_properties(spark, build.tables_dir).collect()}
+    unit, home = found[KEYS["g"]], found[KEYS["a"]]
+    assert (unit["bbl_label"], unit["tier"], unit["boro_name"], unit["boro_slug"]) == ("1-00010-0050", 2, "Manhattan", "manhattan")
+    assert (unit["address_label"], unit["base_address"], unit["unit_label"]) == ("30 OAK ST, APT 2A", "30 OAK ST", "2A")
+    assert (unit["record_scope"], found[KEYS["f"]]["record_scope"], home["record_scope"]) == ("coop_unit", "coop_building", None)
+    assert home["bldg_class_label"] and home["tax_class_label"] and home["unit_label"] == "10 OAK ST"
