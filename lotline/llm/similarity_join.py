@@ -7,7 +7,7 @@ shingles of a single document, which cannot match, are then left out.
 
 The join works on distinct sets, not documents: exact copies are one row from the start.
 
-1. Every set is compared with its best partner: one it shares many rare prefix shingles with, or a neighbour in the
+1. Every set is compared with its best partner: one it shares many rare prefix shingles with, and the middle of the
    long lists of widespread ones. The links found give components.
 2. Other pairs are compared only where they join two components: a few for every
    set first, which attaches most sets that belong to a family, then all that are left. In the long
@@ -16,7 +16,8 @@ The join works on distinct sets, not documents: exact copies are one row from th
    dropped, most of them before their shared shingles are counted; the members of the others are expanded and compared.
 
 A large family of near copies thus costs a few comparisons per member, and
-still no link between two components is missed.
+still no link between two components is missed. Before two sets travel to the task that compares
+them, short sketches of both rule out most pairs that are not similar, such as documents that share one long passage.
 """
 
 from __future__ import annotations
@@ -48,12 +49,13 @@ class JoinRules:
     #: Partners that a set is compared with in one place, and sets that leave a task in one batch.
     partners_together: int = 256
     sent_together: int = 128
-    neighbours: int = 8
     #: Rounds in which every set is compared with its next best partner in another component.
     partners: int = 1
     #: Pairs of every set outside a family that are compared before all others, and slots for ids that are needed.
     first_tries: int = 32
     slots: int = 1 << 20
+    #: 64-bit words in the sketch of a set.
+    sketch_words: int = 16
 
 
 def _shingle_sets(data, offsets, rules: JoinRules) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,24 +73,38 @@ def _shingle_sets(data, offsets, rules: JoinRules) -> tuple[np.ndarray, np.ndarr
     return hashes, text, size, mix(sums[end] - sums[end - size] + size.astype(np.uint64)).view(np.int64)
 
 
+def _sketches(hashes: np.ndarray, text: np.ndarray, texts: int, rules: JoinRules) -> pa.Array:
+    """For every set, bits that tell whether an odd number of its shingles fall in a place.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    words = rules.sketch_words
+    sketch = np.zeros(texts * words, np.uint64)
+    place = (hashes >> np.uint64(6)) % np.uint64(words)
+    np.bitwise_xor.at(sketch, text * words + place.astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(np.arange(texts + 1, dtype=np.int32) * words), pa.array(sketch.view(np.int64)))
+
+
 def _survey(docs: DataFrame, rules: JoinRules) -> DataFrame:
-    """A row for each document (``doc_id``, ``n_shingles``, ``digest``), and for shingles that repeat nearby."""
-    names = ["doc_id", "n_shingles", "digest", "shingle", "seen"]
+    """A row for each document (``doc_id``, ``n_shingles``, ``digest``, ``sketch``), and for shingles that repeat nearby."""
+    names = ["doc_id", "n_shingles", "digest", "sketch", "shingle", "seen"]
 
     def repeated(held: list[np.ndarray]):
         found, seen = np.unique(np.concatenate(held), return_counts=True)
         found, seen = found[seen > 2].view(np.int64), seen[seen > 2]
         nothing = pa.nulls(len(found), pa.int64())
-        return pa.RecordBatch.from_arrays([nothing, nothing, nothing, pa.array(found), pa.array(seen)], names=names)
+        no_sketch = pa.nulls(len(found), pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([nothing, nothing, nothing, no_sketch, pa.array(found), pa.array(seen)], names=names)
 
     def run(batches):
         held, count = [], 0
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column(1)):
-                hashes, _, size, digest = _shingle_sets(data, offsets, rules)
+                hashes, text, size, digest = _shingle_sets(data, offsets, rules)
                 nothing = pa.nulls(end - row, pa.int64())
-                ids = batch.column(0).slice(row, end - row)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(size), pa.array(digest), nothing, nothing], names=names)
+                document = [batch.column(0).slice(row, end - row), pa.array(size), pa.array(digest)]
+                sketches = _sketches(hashes, text, end - row, rules)
+                yield pa.RecordBatch.from_arrays([*document, sketches, nothing, nothing], names=names)
                 held.append(hashes)
                 count += len(hashes)
                 if count >= rules.count_together:
@@ -97,7 +113,7 @@ def _survey(docs: DataFrame, rules: JoinRules) -> DataFrame:
         if held:
             yield repeated(held)
 
-    found = docs.mapInArrow(run, "doc_id long, n_shingles long, digest long, shingle long, seen long")
+    found = docs.mapInArrow(run, "doc_id long, n_shingles long, digest long, sketch array<long>, shingle long, seen long")
     place = shared_location(docs.sparkSession, "shingles")
     found.withColumn("is_document", F.col("shingle").isNull()).write.parquet(place)
     return docs.sparkSession.read.parquet(place)
@@ -203,7 +219,11 @@ def _ends(rows: DataFrame, end: str, *names: str) -> DataFrame:
 
 
 def _near_pairs(lists: DataFrame, rules: JoinRules) -> tuple[DataFrame, DataFrame]:
-    """All possible pairs of sets from short lists, and neighbours in long ones; ``shared`` counts their lists."""
+    """All possible pairs of sets from short lists, and pairs with the middle of long ones; ``shared`` counts their lists.
+
+    The middle of a family of near copies is the set with the fewest shingles of its own: the widespread ones fill its
+    prefix. There is one for each range of sizes.
+    """
     short = lists.filter("NOT long")
     names = ("digest", "size", "widespread", "kept")
     pairs = _ends(short, "a", *names).join(_ends(short, "b", *names), "shingle").filter("digest_a < digest_b")
@@ -213,15 +233,12 @@ def _near_pairs(lists: DataFrame, rules: JoinRules) -> tuple[DataFrame, DataFram
     )
     possible = counted.filter(_possible(F.col("shared") + F.col("widespread"), rules))
 
-    order = Window.partitionBy("shingle").orderBy("digest")
-    one = F.struct("digest", "size", "kept")
-    following = F.array_compact(F.array(*[F.lead(one, k).over(order) for k in range(1, rules.neighbours + 1)]))
-    near = lists.filter("long").select(one.alias("a"), following.alias("next")).select("a", F.explode("next").alias("b"))
-    near = near.select(*[F.col(f"{end}.{n}").alias(f"{n}_{end}") for end in "ab" for n in ("digest", "size", "kept")])
-    near = near.filter(_comparable(rules)).select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b"))
+    long = lists.filter("long").withColumn("sizes", F.floor(F.log("size") / F.log(F.lit(100 / rules.percent))))
+    middle = F.max_by("digest", F.struct("widespread", "digest")).alias("a")
+    near = long.join(long.groupBy("shingle", "sizes").agg(middle), ["shingle", "sizes"]).filter("a <> digest")
     return (
         possible.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b"), "shared"),
-        near.groupBy("a", "b").agg(F.count("*").alias("shared")),
+        near.groupBy("a", F.col("digest").alias("b")).agg(F.count("*").alias("shared")),
     )
 
 
@@ -248,25 +265,25 @@ def _grow(parts: DataFrame, links: DataFrame) -> DataFrame:
 def _pairs_across(lists: DataFrame, parts: DataFrame, rules: JoinRules) -> DataFrame:
     """Pairs of sets in different components that share a widespread shingle and may be linked.
 
-    ``a`` lies outside the largest component of a shared shingle.
+    ``a`` lies outside the largest component of a shared shingle. Pairs that share a rare shingle as well are
+    among those of the short lists already, so here the widespread ones are all that two prefixes share.
     """
     prefixes = lists.groupBy("digest", "size").agg(
         F.xxhash64("size", F.array_sort(F.collect_set("shingle"))).alias("group"),
-        F.count_if(~F.col("long")).alias("rare"),
-        F.count("*").alias("kept"),
+        F.count_if("long").alias("kept"),
     )
     members = prefixes.join(parts, prefixes["digest"] == parts["node"], "left").select(
-        "digest", "size", "group", "rare", "kept", F.coalesce("component", "digest").alias("component")
+        "digest", "size", "group", "kept", F.coalesce("component", "digest").alias("component")
     )
     members = materialize(members)
     rows = lists.filter("long").select("shingle", "digest").join(members, "digest")
     main = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")
     )
-    groups = rows.groupBy("shingle", "group", "size", "rare", "kept").agg(
+    groups = rows.groupBy("shingle", "group", "size", "kept").agg(
         F.min("component").alias("low"), F.max("component").alias("high")
     ).join(main.filter("parts > 1"), "shingle").withColumn("outside", F.expr("low <> main OR high <> main"))
-    names = ("group", "size", "rare", "kept", "low", "high", "outside")
+    names = ("group", "size", "kept", "low", "high", "outside")
     pairs = _ends(groups.filter("outside"), "a", *names).join(_ends(groups, "b", *names), "shingle").filter(
         "NOT (low_a = high_a AND low_b = high_b AND low_a = low_b)"
     ).filter("group_a <= group_b OR NOT outside_b").filter(_comparable(rules))
@@ -274,11 +291,10 @@ def _pairs_across(lists: DataFrame, parts: DataFrame, rules: JoinRules) -> DataF
     ends = pairs.select(
         F.least("group_a", "group_b").alias("low"), F.greatest("group_a", "group_b").alias("high"),
         F.least("size_a", "size_b").alias("size_a"), F.greatest("size_a", "size_b").alias("size_b"),
-        F.least("rare_a", "rare_b").alias("rare"),
         F.expr("group_a <= group_b").alias("low_outside"), F.expr("group_a > group_b OR outside_b").alias("high_outside"),
     )
     counted = ends.groupBy("low", "high", "size_a", "size_b").agg(
-        (F.count("*") + F.max("rare")).alias("both"),
+        F.count("*").alias("both"),
         F.bool_or("low_outside").alias("low_outside"), F.bool_or("high_outside").alias("high_outside"),
     ).filter(_possible(F.col("both"), rules))
     counted = counted.select(F.inline(F.array(
@@ -326,14 +342,24 @@ def _compare_sets(batches, rules: JoinRules):
         yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(digest[linked])], names=["a", "b"])
 
 
+def _alike(pairs: DataFrame, chosen: DataFrame, rules: JoinRules) -> DataFrame:
+    """The pairs whose sketches allow a link: all that are similar enough, and few others unless the sets are large."""
+    sketches = chosen.select("digest", "n_shingles", "sketch")
+    both = pairs.join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b")
+    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    t = rules.percent
+    return both.filter(apart * (100 + t) <= (F.col("size_a") + F.col("size_b")) * (100 - t)).select("a", "b")
+
+
 def _links(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, rules: JoinRules) -> DataFrame:
     """The pairs of digests whose sets are similar enough, by exact comparison.
 
-    ``chosen`` names one document for each digest. Sets are made from its text where
+    ``chosen`` names one document for each digest. Pairs whose sketches differ too much go first. Sets are made from its text where
     it is read, and each travels once to the place where its pairs are compared. A set
     with very many partners is compared in several places.
     """
-    pairs = materialize(pairs)
+    pairs = materialize(_alike(pairs, chosen, rules))
     many = pairs.groupBy("a").agg(F.ceil(F.count("*") / rules.partners_together).alias("parts")).filter("parts > 1")
     placed = pairs.join(many, "a", "left").select(
         "a", "b", F.pmod(F.xxhash64("b"), F.coalesce("parts", F.lit(1))).alias("part")
@@ -344,7 +370,7 @@ def _links(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, rules: JoinRule
         return placed.select(F.col(name).alias("digest"), place.alias("place"))
 
     places = ends("a", False).unionByName(ends("b", True)).groupBy("digest").agg(F.collect_set("place").alias("places"))
-    wanted = materialize(chosen.join(places, "digest"))
+    wanted = materialize(chosen.select("digest", "doc_id").join(places, "digest"))
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(rules.slots)).alias("slot")
     needed = F.broadcast(wanted.select(slot).distinct())  # at most ``slots`` numbers; other texts are not shuffled
     near = docs.withColumn("slot", slot).join(needed, "slot", "left_semi")
@@ -369,8 +395,10 @@ def similar_documents(
     """
     docs = docs.select(column(docs, key).cast("long").alias("doc_id"), column(docs, text).alias("text"))
     survey = _survey(docs, rules)
-    documents = survey.filter("is_document").select("doc_id", "n_shingles", "digest")
-    chosen = materialize(documents.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+    documents = survey.filter("is_document")
+    chosen = materialize(documents.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+    ))
     prefixes = materialize(_shared_only(_prefixes(docs, _common_shingles(survey, rules), rules)))
     length = prefixes.groupBy("shingle").agg((F.count("*") > rules.short_list).alias("long"))
     lists = prefixes.join(length, "shingle")
