@@ -104,3 +104,18 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     every = [tuple(r) for r in drain(spark, location).collect()]
     batch = [tuple(r) for r in throttle.throttle_requests(log).collect()]
     assert sorted(every) == sorted(batch)
+
+
+def test_stream_reads_a_log_of_many_files_in_any_order(spark):
+    tables = tempfile.mkdtemp(prefix="run-folder-", dir="/tmp")
+    source, table = os.path.join(tables, "log"), os.path.join(tables, "request_log.parquet")
+    os.makedirs(source)
+    os.makedirs(table)
+    log = arrival_files(spark, source)
+    names = sorted(os.listdir(source))
+    for i, name in enumerate(names):
+        part = next(p for p in os.listdir(os.path.join(source, name)) if p.endswith(".parquet"))
+        os.link(os.path.join(source, name, part), os.path.join(table, f"{name}.parquet"))
+        os.utime(os.path.join(table, f"{name}.parquet"), (1_700_000_000 - i, 1_700_000_000 - i))
+    streamed = [tuple(r) for r in jobs.throttle_stream(spark, tables).collect()]
+    assert sorted(streamed) == sorted(tuple(r) for r in throttle.throttle_requests(log).collect())
