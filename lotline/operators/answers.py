@@ -58,9 +58,7 @@ def _searches(read: DataFrame, properties: DataFrame, rules: RollRules) -> DataF
     none = F.lit(None).cast("int")
     asked = read.filter("route = 'search'").select(F.col("path").alias("query_id"), "q", "mode", none.alias("page_size"), none.alias("page_offset"))
     terms = search.normalize_terms(asked, rules)
-    postings = materialize(search.needed_postings(terms, properties))
-    matches = search.match_candidates(terms, properties, postings).groupBy("t", "scope").agg(F.count(F.lit(1)).alias("n"))
-    return terms.join(matches, ["t", "scope"], "left").select(
+    return terms.join(search.match_counts(terms, properties), ["t", "scope"], "left").select(
         F.col("query_id").alias("path"), F.lit(200).alias("status"), F.coalesce("n", F.lit(0)).alias("results")
     )
 

@@ -1,7 +1,7 @@
 """Ranked substring search over owner keys and addresses, for a table of requests.
 
-Substring search cannot use an equi-join directly, so candidates come from a
-trigram index built with Spark: every parcel's texts are split into 3-grams,
+Substring search cannot use an equi-join directly, so candidates come from
+3-grams: every parcel's texts are split into 3-grams,
 each distinct term keeps only its rarest 3-gram, and the term joins the
 parcels holding that 3-gram. Every real match contains all of the term's
 3-grams, so the candidates are a superset of the matches, which are then
@@ -11,15 +11,20 @@ never terms x parcels.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.config import DEFAULT_RULES, RollRules
 from lotline.functions.text import collapse_ws, strip_nul, trim_ws, upper_each
+from lotline.session import materialize
 
 GRAM = 3
 # A hot term's matches are ranked in this many slices first (by parcel hash).
 RANK_SLICES = 32
+#: Distinct terms sent to all tasks together, about; more are sent in turns.
+TERMS_AT_ONCE = 250_000
 
 
 def normalize_terms(requests: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
@@ -48,41 +53,32 @@ def _grams(text):
     return F.when(n > 0, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-def trigram_postings(properties: DataFrame) -> DataFrame:
-    """(gram, parid) for every distinct 3-gram of a parcel's owner key or address."""
+def _parcel_grams(properties: DataFrame) -> DataFrame:
+    """Every parcel once for each distinct 3-gram of its owner key or address, as ``gram``."""
     texts = F.array_union(_grams(F.coalesce(F.col("owner_norm"), F.lit(""))), _grams(F.col("address")))
-    return properties.select("parid", F.explode(texts).alias("gram"))
+    return properties.select("*", F.explode(texts).alias("gram"))
 
 
-def needed_postings(terms: DataFrame, properties: DataFrame) -> DataFrame:
-    """The part of the index that some terms can use: the parcels holding any of their 3-grams."""
-    needed = terms.filter(F.col("t").isNotNull()).select(F.explode(_grams(F.col("t"))).alias("gram")).distinct()
-    return trigram_postings(properties).join(needed, "gram", "left_semi")
+def term_probes(terms: DataFrame, properties: DataFrame) -> DataFrame:
+    """Each distinct (t, scope) with its rarest 3-gram (ties by text); terms with a 3-gram that no parcel has are left out."""
+    df = _parcel_grams(properties.select("owner_norm", "address")).groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    distinct_terms = terms.filter(F.col("t").isNotNull()).select("t", "scope").distinct()
+    rated = distinct_terms.select("t", "scope", F.explode(_grams(F.col("t"))).alias("gram")).join(df, "gram", "left")
+    rarest = rated.groupBy("t", "scope").agg(F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "gram")).alias("_p"))
+    return materialize(rarest.filter("_p.df > 0").select("t", "scope", F.col("_p.gram").alias("gram")))
 
 
-def match_candidates(terms: DataFrame, properties: DataFrame, postings: DataFrame | None = None) -> DataFrame:
-    """(t, scope, parid) for every parcel matching a distinct (term, scope).
+def match_candidates(probes: DataFrame, properties: DataFrame) -> DataFrame:
+    """The columns of ``probes`` and of the parcel, for every parcel matching a distinct (term, scope).
 
-    Each term probes the index with its rarest 3-gram (ties by text), then
-    candidates are confirmed with a literal, case-insensitive containment
-    test on the fields the scope allows. Both texts are upper-case already.
-    ``postings`` is the prebuilt :func:`trigram_postings` index, when there is one.
+    Parcels meet the terms whose rarest 3-gram they hold, and are confirmed with a literal, case-insensitive containment
+    test on the fields the scope allows. Both texts are upper-case already. Parcels stay where they are: the
+    terms are sent to them, at most about :data:`TERMS_AT_ONCE` at a time.
     """
-    distinct_terms = terms.filter(F.col("t").isNotNull()).select("t", "scope").distinct()
-    if postings is None:
-        postings = trigram_postings(properties)
-    # Only the lists of the terms' own 3-grams are counted and read.
-    needed = distinct_terms.select(F.explode(_grams(F.col("t"))).alias("gram")).distinct()
-    postings = postings.join(needed, "gram", "left_semi")
-    df = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    term_grams = distinct_terms.select("t", "scope", F.explode(_grams(F.col("t"))).alias("gram"))
-    rated = term_grams.join(df, "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
-    probe = rated.groupBy("t", "scope").agg(F.min(F.struct("df", "gram")).alias("_p")).select(
-        "t", "scope", F.col("_p.gram").alias("gram"), F.col("_p.df").alias("df")
-    )
-    cand = probe.filter(F.col("df") > 0).join(postings, "gram").select("t", "scope", "parid")
-    texts = properties.select("parid", "owner_norm", "address", "housenum_lo", "on_supplemental", "fmv")
-    rows = cand.join(texts, "parid")
+    grams = _parcel_grams(properties)
+    parts = probes.count() // TERMS_AT_ONCE + 1
+    part = F.pmod(F.xxhash64("t", "scope"), F.lit(parts))
+    rows = reduce(DataFrame.unionByName, [grams.join(F.broadcast(probes.filter(part == i)), "gram") for i in range(parts)])
     in_owner = F.coalesce(F.col("owner_norm").contains(F.col("t")), F.lit(False))
     in_address = F.coalesce(F.col("address").contains(F.col("t")), F.lit(False))
     hit = (
@@ -90,7 +86,13 @@ def match_candidates(terms: DataFrame, properties: DataFrame, postings: DataFram
         .when(F.col("scope") == "address", in_address)
         .otherwise(in_owner | in_address)
     )
-    return rows.filter(hit)
+    return rows.filter(hit).drop("gram")
+
+
+def match_counts(terms: DataFrame, properties: DataFrame) -> DataFrame:
+    """The number of parcels ``n`` that match each distinct (t, scope), if any do."""
+    matches = match_candidates(term_probes(terms, properties), properties.select("owner_norm", "address"))
+    return matches.groupBy("t", "scope").agg(F.count(F.lit(1)).alias("n"))
 
 
 def match_quality():
@@ -107,43 +109,50 @@ def match_quality():
     )
 
 
-def search_parcels(
-    requests: DataFrame,
-    properties: DataFrame,
-    owners: DataFrame,
-    rules: RollRules = DEFAULT_RULES,
-    postings: DataFrame | None = None,
-) -> DataFrame:
+def _rank_bucket():
+    """A whole number that never falls along the search order: quality, roll, and value in steps of a quarter power of two."""
+    roll = F.when(F.col("on_supplemental"), 0).when(~F.col("on_supplemental"), 1).otherwise(2)
+    value = F.when(F.col("fmv") > 0, 300 - F.floor(F.log2("fmv") * 4)).when(F.col("fmv").isNotNull(), 301).otherwise(302)
+    return ((match_quality() * 3 + roll) * 1000 + value).cast("int")
+
+
+def search_parcels(requests: DataFrame, properties: DataFrame, owners: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
     """Every search request's page of matches, ranked.
 
     Order: match quality, supplemental first, value descending (nulls last),
     parid. Each distinct term is ranked once, only as deep as its deepest
     requested page (at most offset cap + page cap), then pages are cut per
-    request. A term's matches are first ranked in slices by parcel hash,
-    each keeping only as many rows as any page can reach, so a term that
-    matches a large share of the roll is spread over many tasks.
+    request. Counts per step of the order tell how far down a term's deepest page
+    reaches; only matches up to there are moved and ranked, first in slices by
+    parcel hash, so that many equal ones are spread over many tasks.
     """
     terms = normalize_terms(requests, rules)
     depth = terms.filter(F.col("t").isNotNull()).groupBy("t", "scope").agg(
         F.max(F.col("skip") + F.col("size")).alias("_depth")
     )
-    matches = match_candidates(terms, properties, postings).withColumn("_q", match_quality())
+    details = properties.select(
+        "parid", "address", "housenum_lo", "boro", "owner", "owner_norm", "fmv", "eligible", "on_supplemental"
+    )
+    probes = term_probes(terms, properties)
+    steps = match_candidates(probes, details).groupBy("t", "scope", _rank_bucket().alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy("t", "scope").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    reached = steps.withColumn("_above", F.coalesce(F.sum("_n").over(above), F.lit(0))).join(depth, ["t", "scope"])
+    last = reached.filter(F.col("_above") < F.col("_depth")).groupBy("t", "scope", "_depth").agg(F.max("_b").alias("_last"))
+    matches = match_candidates(materialize(probes.join(last, ["t", "scope"])), details).filter(_rank_bucket() <= F.col("_last"))
+
     order = [F.asc("_q"), F.desc("on_supplemental"), F.col("fmv").desc_nulls_last(), F.asc("parid")]
     # No page of a term reaches past its depth, so each slice keeps at most that many rows.
-    sliced = matches.join(depth, ["t", "scope"]).withColumn("_slice", F.pmod(F.xxhash64("parid"), F.lit(RANK_SLICES)))
+    sliced = matches.withColumns({"_q": match_quality(), "_slice": F.pmod(F.xxhash64("parid"), F.lit(RANK_SLICES))})
     in_slice = Window.partitionBy("t", "scope", "_slice").orderBy(*order)
     head = sliced.withColumn("_sp", F.row_number().over(in_slice)).filter(F.col("_sp") <= F.col("_depth"))
     ranked = head.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("t", "scope").orderBy(*order))
     ).filter(F.col("_pos") <= F.col("_depth"))
-    page = terms.join(ranked.select("t", "scope", "parid", "_pos"), ["t", "scope"]).filter(
+    page = terms.join(ranked, ["t", "scope"]).filter(
         (F.col("_pos") > F.col("skip")) & (F.col("_pos") <= F.col("skip") + F.col("size"))
     )
-    details = properties.select(
-        "parid", "address", "boro", "owner", "owner_norm", "fmv", "eligible", "on_supplemental"
-    )
     counts = owners.select(F.col("owner_norm").alias("_on"), F.col("property_count").alias("_pc"))
-    rows = page.join(details, "parid").join(counts, F.col("owner_norm") == F.col("_on"), "left")
+    rows = page.join(counts, F.col("owner_norm") == F.col("_on"), "left")
     return rows.select(
         "query_id", F.col("_pos").cast("int").alias("position"), "parid", "address", "boro", "owner",
         "owner_norm", "fmv", "eligible", "on_supplemental",
@@ -151,17 +160,13 @@ def search_parcels(
     )
 
 
-def search_total(
-    requests: DataFrame, properties: DataFrame, rules: RollRules = DEFAULT_RULES, postings: DataFrame | None = None
-) -> DataFrame:
+def search_total(requests: DataFrame, properties: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
     """Each request's match count, capped; ``total_capped`` when over the cap."""
     terms = normalize_terms(requests, rules)
-    counts = match_candidates(terms, properties, postings).groupBy("t", "scope").agg(F.count(F.lit(1)).alias("_n"))
-    rows = terms.join(counts, ["t", "scope"], "left")
-    n = F.coalesce(F.col("_n"), F.lit(0))
+    rows = terms.join(match_counts(terms, properties), ["t", "scope"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0))
     return rows.select(
         "query_id",
         F.least(n, F.lit(rules.search_count_cap)).cast("int").alias("total"),
         (n > rules.search_count_cap).alias("total_capped"),
     )
-

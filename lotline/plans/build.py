@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotline.config import DEFAULT_RULES, RollRules
 from lotline.functions.parcels import guard_required
 from lotline.operators import assessment as av
-from lotline.operators import buildings, geocode, owners, quality, quarantine, search, staging
+from lotline.operators import buildings, geocode, owners, quality, quarantine, staging
 from lotline.session import materialize
 from lotline.sources.raw import RollSources
 
@@ -39,8 +39,8 @@ class RollBuild:
     """Every stage of one build over a folder of raw tables.
 
     Stages are lazy. The ingested inputs (staged roll, assessment parcels,
-    coordinates) are persisted once; ``properties``, ``owners``, ``map_dots``
-    and the search index are checkpointed, cutting the build's long lineage. Use :func:`roll_build` to share one instance per session
+    coordinates) are persisted once; ``properties``, ``owners`` and ``map_dots``
+    are checkpointed, cutting the build's long lineage. Use :func:`roll_build` to share one instance per session
     and folder.
 
     Bad raw rows stop a build. With ``set_aside``, a fresh folder, they are written there instead, whole and with
@@ -123,11 +123,6 @@ class RollBuild:
     def map_dots(self) -> DataFrame:
         return materialize(buildings.build_map_dots(self.properties, self.rules))
 
-    @cached_property
-    def trigram_postings(self) -> DataFrame:
-        """The search index: (gram, parid) for every 3-gram of owner keys and addresses."""
-        return materialize(search.trigram_postings(self.properties))
-
     # --- gates ---------------------------------------------------------------
     def reconcile(self) -> DataFrame:
         return quality.reconcile_counts(
@@ -202,7 +197,7 @@ def forget_builds() -> None:
     """Drop every shared build (their cached tables are released)."""
     with _BUILDS_LOCK:
         for build in _BUILDS.values():
-            for name in ("judged", "staged", "assessment", "coordinates", "merged", "properties", "owners", "map_dots", "trigram_postings"):
+            for name in ("judged", "staged", "assessment", "coordinates", "merged", "properties", "owners", "map_dots"):
                 df = build.__dict__.pop(name, None)
                 if df is not None:
                     df.unpersist()
