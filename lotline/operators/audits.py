@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,15 @@ def _parcel_lines(lines: DataFrame) -> DataFrame:
 
     fields = lines.select(F.split("line", "\t", -1).alias("raw"))
     kept = fields.filter(trimmed(F.get("raw", F.lit(ASSESSMENT_FIELDS["easement"] - 1))) == "")
-    return kept.select(
-        trimmed(F.get("raw", F.lit(0))).alias("parid"),
-        F.transform(F.sequence(F.lit(0), F.lit(FIELDS - 1)), lambda k: trimmed(F.get("raw", k))).alias("fields"),
-    )
+    # Going through the split line itself, not through field numbers, keeps Spark from splitting it again for each.
+    filled_up = F.concat(F.transform("raw", trimmed), F.array_repeat(F.lit(""), FIELDS))
+    return kept.select(trimmed(F.get("raw", F.lit(0))).alias("parid"), F.slice(filled_up, 1, FIELDS).alias("fields"))
 
 
 def _comparable(value: Column) -> Column:
     """A value as it is compared: digits after an optional plus sign count as a number."""
     digits = F.regexp_replace(value, "^\\+?0*(?=[0-9])", "")
-    return F.when(value.rlike("^\\+?[0-9]+\\z"), digits).otherwise(value)
+    return F.when(value == "", value).when(value.rlike("^\\+?[0-9]+\\z"), digits).otherwise(value)
 
 
 def audit_field_map(supplemental: DataFrame, lines: DataFrame) -> DataFrame:
@@ -46,15 +47,22 @@ def audit_field_map(supplemental: DataFrame, lines: DataFrame) -> DataFrame:
     rows = supplemental.filter("rectype = '1'").select(F.btrim("parid", F.lit(" \t")).alias("parid"), *columns)
     pairs = rows.join(_parcel_lines(lines), "parid").select(*[f"c_{c}" for c in SHARED_COLUMNS], F.posexplode("fields").alias("field_no", "value"))
     pairs = pairs.withColumn("value", _comparable(F.col("value")))
+
+    def marks(test):
+        return reduce(Column.__add__, [F.when(test(F.col(f"c_{c}")), 1 << i).otherwise(0) for i, c in enumerate(SHARED_COLUMNS)])
+
+    # A field's comparisons with all columns are two numbers with a bit per column; few combinations occur, and each is counted once.
+    filled = F.when(F.col("value") == "", marks(lambda own: own != "")).otherwise((1 << len(SHARED_COLUMNS)) - 1)
+    same = F.when(F.col("value") == "", 0).otherwise(marks(lambda own: own == F.col("value")))
+    alike = pairs.groupBy("field_no", filled.alias("filled"), same.alias("same")).agg(F.count(F.lit(1)).alias("n"))
     counts = []
-    for c in SHARED_COLUMNS:
-        own = F.col(f"c_{c}")
-        counts += [F.count_if((own != "") | (F.col("value") != "")).alias(f"n_{c}"), F.count_if((own != "") & (own == F.col("value"))).alias(f"e_{c}")]
-    per_field = pairs.groupBy((F.col("field_no") + 1).alias("field_no")).agg(*counts)
+    for i, c in enumerate(SHARED_COLUMNS):
+        counts += [F.sum(F.when(F.col(bits).bitwiseAND(1 << i) != 0, F.col("n")).otherwise(0)).alias(f"{bits[0]}_{c}") for bits in ("filled", "same")]
+    per_field = alike.groupBy((F.col("field_no") + 1).alias("field_no")).agg(*counts)
     every = supplemental.sparkSession.range(1, FIELDS + 1).select(F.col("id").cast("int").alias("field_no")).join(per_field, "field_no", "left")
     by_column = [
         F.struct(
-            F.lit(c).alias("column_name"), F.coalesce(f"n_{c}", F.lit(0)).alias("compared"), F.coalesce(f"e_{c}", F.lit(0)).alias("equal"),
+            F.lit(c).alias("column_name"), F.coalesce(f"f_{c}", F.lit(0)).alias("compared"), F.coalesce(f"s_{c}", F.lit(0)).alias("equal"),
             (F.col("field_no") == ASSESSMENT_FIELDS[c]).alias("is_loaded"),
         )
         for c in SHARED_COLUMNS
