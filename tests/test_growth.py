@@ -59,12 +59,12 @@ def test_units_of_a_building_are_not_compared_in_pairs(spark, sf0001):
     assert "array_distinct" not in physical(plan.select("building"))
 
 
-def test_a_line_is_not_split_again_for_every_field(spark):
+def test_fields_of_a_line_are_not_fetched_by_number(spark):
     from lotline.operators.audits import FIELDS, _parcel_lines
 
     lines = spark.createDataFrame([("1000010001\t x \t",), ("1000010002",)], "line string")
     parsed = _parcel_lines(lines)
-    assert "sequence(" not in physical(parsed)
+    assert "[lambda" not in physical(parsed)
     assert {r["parid"]: r["fields"] for r in parsed.collect()} == {
         "1000010001": ["1000010001", "x", *[""] * (FIELDS - 2)], "1000010002": ["1000010002", *[""] * (FIELDS - 1)],
     }
