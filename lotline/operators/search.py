@@ -116,41 +116,49 @@ def _rank_bucket():
     return ((match_quality() * 3 + roll) * 1000 + value).cast("int")
 
 
+def _page_steps(terms: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per (t, scope): ``_steps``, the steps of the order that a requested page touches, each with the number of
+    matches above it, and ``_depth``, the end of the deepest page."""
+    above = Window.partitionBy("t", "scope").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    placed = steps.withColumn("_above", F.coalesce(F.sum("_n").over(above), F.lit(0)))
+    pages = terms.filter(F.col("t").isNotNull()).groupBy("t", "scope", "skip").agg((F.col("skip") + F.max("size")).alias("_end"))
+    touched = placed.join(pages, ["t", "scope"]).filter("_above < _end AND _above + _n > skip")
+    return touched.groupBy("t", "scope").agg(
+        F.map_from_entries(F.collect_set(F.struct("_b", "_above"))).alias("_steps"), F.max("_end").alias("_depth")
+    )
+
+
 def search_parcels(requests: DataFrame, properties: DataFrame, owners: DataFrame, rules: RollRules = DEFAULT_RULES) -> DataFrame:
     """Every search request's page of matches, ranked.
 
     Order: match quality, supplemental first, value descending (nulls last),
-    parid. Each distinct term is ranked once, only as deep as its deepest
-    requested page (at most offset cap + page cap), then pages are cut per
-    request. Counts per step of the order tell how far down a term's deepest page
-    reaches; only matches up to there are moved and ranked, first in slices by
-    parcel hash, so that many equal ones are spread over many tasks.
+    parid. Each distinct term is ranked once, then pages are cut per request.
+    Counts per step of the order tell where in it every requested page lies; only the matches of those steps are
+    moved and ranked, first in slices by parcel hash, so that many equal ones are spread over many tasks.
     """
     terms = normalize_terms(requests, rules)
-    depth = terms.filter(F.col("t").isNotNull()).groupBy("t", "scope").agg(
-        F.max(F.col("skip") + F.col("size")).alias("_depth")
-    )
     details = properties.select(
         "parid", "address", "housenum_lo", "boro", "owner", "owner_norm", "fmv", "eligible", "on_supplemental"
     )
     probes = term_probes(terms, properties)
     steps = match_candidates(probes, details).groupBy("t", "scope", _rank_bucket().alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.partitionBy("t", "scope").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    reached = steps.withColumn("_above", F.coalesce(F.sum("_n").over(above), F.lit(0))).join(depth, ["t", "scope"])
-    last = reached.filter(F.col("_above") < F.col("_depth")).groupBy("t", "scope", "_depth").agg(F.max("_b").alias("_last"))
-    matches = match_candidates(materialize(probes.join(last, ["t", "scope"])), details).filter(_rank_bucket() <= F.col("_last"))
+    matches = match_candidates(materialize(probes.join(_page_steps(terms, steps), ["t", "scope"])), details)
+    # Matches in steps without a page have no place to start from.
+    matches = matches.withColumn("_above", F.try_element_at("_steps", _rank_bucket())).drop("_steps").filter("_above IS NOT NULL")
 
     order = [F.asc("_q"), F.desc("on_supplemental"), F.col("fmv").desc_nulls_last(), F.asc("parid")]
-    # No page of a term reaches past its depth, so each slice keeps at most that many rows.
+    # No page of a term reaches past its depth, so each slice keeps at most the rows up to there.
     sliced = matches.withColumns({"_q": match_quality(), "_slice": F.pmod(F.xxhash64("parid"), F.lit(RANK_SLICES))})
-    in_slice = Window.partitionBy("t", "scope", "_slice").orderBy(*order)
-    head = sliced.withColumn("_sp", F.row_number().over(in_slice)).filter(F.col("_sp") <= F.col("_depth"))
-    ranked = head.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("t", "scope").orderBy(*order))
-    ).filter(F.col("_pos") <= F.col("_depth"))
-    page = terms.join(ranked, ["t", "scope"]).filter(
-        (F.col("_pos") > F.col("skip")) & (F.col("_pos") <= F.col("skip") + F.col("size"))
-    )
+    in_slice = Window.partitionBy("t", "scope", "_above", "_slice").orderBy(*order)
+    head = sliced.withColumn("_sp", F.row_number().over(in_slice)).filter(F.col("_above") + F.col("_sp") <= F.col("_depth"))
+    in_step = Window.partitionBy("t", "scope", "_above").orderBy(*order)
+    ranked = head.withColumn("_pos", F.col("_above") + F.row_number().over(in_step)).filter(F.col("_pos") <= F.col("_depth"))
+    # A request meets only the stretches of positions that its page touches, not all that is ranked for its term.
+    stretch = F.lit(rules.search_max_size)
+    touched = F.sequence(F.floor(F.col("skip") / stretch), F.floor((F.col("skip") + F.col("size") - 1) / stretch))
+    page = terms.withColumn("_stretch", F.explode(touched)).join(
+        ranked.withColumn("_stretch", F.floor((F.col("_pos") - 1) / stretch)), ["t", "scope", "_stretch"]
+    ).filter((F.col("_pos") > F.col("skip")) & (F.col("_pos") <= F.col("skip") + F.col("size")))
     counts = owners.select(F.col("owner_norm").alias("_on"), F.col("property_count").alias("_pc"))
     rows = page.join(counts, F.col("owner_norm") == F.col("_on"), "left")
     return rows.select(

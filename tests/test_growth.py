@@ -41,6 +41,29 @@ def test_terms_sent_in_turns_find_the_same(spark, monkeypatch):
     assert len(together) == 30
 
 
+def test_only_steps_with_a_requested_page_are_ranked(spark):
+    asked = [(1, "ELM", "all", 25, 150), (2, "ELM", "all", 10, 195), (3, "OAK", "all", 5, 0)]
+    terms = search.normalize_terms(spark.createDataFrame(asked, "query_id long, q string, mode string, page_size int, page_offset int"))
+    steps = spark.createDataFrame([(t, "all", b, 100) for t in ("ELM", "OAK") for b in range(5)], "t string, scope string, _b int, _n long")
+    got = {r["t"]: (r["_steps"], r["_depth"]) for r in search._page_steps(terms, steps).collect()}
+    assert got == {"ELM": ({1: 100, 2: 200}, 205), "OAK": ({0: 0}, 5)}
+
+
+def test_deep_pages_hold_the_right_places(spark):
+    rows = [(f"p{i:04}", f"{i} ELM ST", str(i), 1, "A", None, i * 7919 % 1000 * 50 or None, False, i % 3 == 0) for i in range(1000)]
+    parcels = spark.createDataFrame(
+        rows, "parid string, address string, housenum_lo string, boro short, owner string, owner_norm string, fmv long, eligible boolean, on_supplemental boolean"
+    )
+    pages = {1: (100, 250), 2: (7, 0), 3: (100, 930), 4: (30, 985), 5: (10, 2000)}
+    asked = spark.createDataFrame([(q, "elm", "all", *p) for q, p in pages.items()], "query_id long, q string, mode string, page_size int, page_offset int")
+    owners = spark.createDataFrame([], "owner_norm string, property_count int")
+    found = search.search_parcels(asked, parcels, owners).collect()
+    ranked = [r[0] for r in sorted(rows, key=lambda r: (not r[8], -(r[6] or -1), r[0]))]
+    for q, (size, skip) in pages.items():
+        got = sorted((r["position"], r["parid"]) for r in found if r["query_id"] == q)
+        assert got == list(enumerate(ranked, 1))[skip : skip + size]
+
+
 def test_cells_of_boxes_are_never_sent_through_the_driver(spark):
     boxes = spark.createDataFrame([(1, -74.2, 40.5, -73.7, 40.9)], "box_id long, min_lng double, min_lat double, max_lng double, max_lat double")
     dots = spark.createDataFrame([("g1", "p1", 2, -74.0, 40.7), ("g2", "p2", 0, -73.9, 40.6)], "gid string, parid string, tier int, longitude double, latitude double")
