@@ -64,6 +64,15 @@ def test_deep_pages_hold_the_right_places(spark):
         assert got == list(enumerate(ranked, 1))[skip : skip + size]
 
 
+def test_parcels_out_of_reach_of_the_requests_are_not_moved(spark, large_tables):
+    parcels = spark.range(10_000).selectExpr("cast(id AS string) AS parid", "id DIV 10 AS bbl", "1 AS boro", "if(id < 5000, id DIV 100, null) AS condo_number")
+    viewed = parcels.filter("parid IN ('15', '2000', '7000')")
+    near = documents.rows_near(parcels, viewed, ["bbl"], ["boro", "condo_number"])
+    assert physical(near).count("SortMergeJoin") == 0
+    found = {int(r["parid"]) for r in near.collect()}
+    assert {*range(100), *range(2000, 2100), *range(7000, 7010)} <= found and len(found) < 1000
+
+
 def test_cells_of_boxes_are_never_sent_through_the_driver(spark):
     boxes = spark.createDataFrame([(1, -74.2, 40.5, -73.7, 40.9)], "box_id long, min_lng double, min_lat double, max_lng double, max_lat double")
     dots = spark.createDataFrame([("g1", "p1", 2, -74.0, 40.7), ("g2", "p2", 0, -73.9, 40.6)], "gid string, parid string, tier int, longitude double, latitude double")
