@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.operators import documents, search, spatial
+from lotline.operators import documents, search, spatial, throttle
 
 
 def physical(df) -> str:
@@ -73,6 +73,20 @@ def test_parcels_out_of_reach_of_the_requests_are_not_moved(spark, large_tables)
     assert {*range(100), *range(2000, 2100), *range(7000, 7010)} <= found and len(found) < 1000
 
 
+def test_sessions_are_found_with_one_pass_over_the_minutes(spark, large_tables):
+    # Invented requests of two clients: seconds after the start, around the ends of minutes.
+    seconds = {"a": [58.5, 59.9, 61.0, 62.5, 70.0, 119.0, 120.5, 122.5], "b": [0.0, 60.0, 61.9, 63.8]}
+    rows = [(f"{c}{i}", c, t) for c, times in seconds.items() for i, t in enumerate(times)]
+    log = spark.createDataFrame(rows + rows[:3], "event_id string, client_key string, s double").selectExpr(
+        "event_id", "client_key", "timestamp_micros(cast(s * 1e6 AS bigint)) AS ts"
+    )
+    found = throttle.sessionize(log)
+    assert physical(found).count("SortMergeJoin") == 1
+    got = sorted((r["event_id"], r["session"] / 1e6) for r in found.collect())
+    starts = {"a": [58.5] * 4 + [70.0, 119.0, 119.0, 122.5], "b": [0.0, 60.0, 60.0, 60.0]}
+    assert got == [(f"{c}{i}", t) for c, times in starts.items() for i, t in enumerate(times)]
+
+
 def test_cells_of_boxes_are_never_sent_through_the_driver(spark):
     boxes = spark.createDataFrame([(1, -74.2, 40.5, -73.7, 40.9)], "box_id long, min_lng double, min_lat double, max_lng double, max_lat double")
     dots = spark.createDataFrame([("g1", "p1", 2, -74.0, 40.7), ("g2", "p2", 0, -73.9, 40.6)], "gid string, parid string, tier int, longitude double, latitude double")
