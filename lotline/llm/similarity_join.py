@@ -11,13 +11,11 @@ The join works on distinct sets, not documents: exact copies are one row from th
    long lists of widespread ones. The links found give components.
 2. Other pairs are compared only where they join two components: a few for every
    set first, which attaches most sets that belong to a family, then all that are left. In the long
-   lists, sets with equal prefixes and sizes are collapsed into one group first.
-   Pairs of groups whose sizes and shared prefixes rule out a link are
-   dropped, most of them before their shared shingles are counted; the members of the others are expanded and compared.
+   lists, two sets make a pair only if their sizes, the rest of their prefixes and their sketches allow a link.
 
 A large family of near copies thus costs a few comparisons per member, and
-still no link between two components is missed. Before two sets travel to the task that compares
-them, short sketches of both rule out most pairs that are not similar, such as documents that share one long passage.
+still no link between two components is missed. Short sketches of the sets rule out most pairs that are not similar,
+such as documents that share one long passage, before any text travels to the task that compares it.
 """
 
 from __future__ import annotations
@@ -46,9 +44,8 @@ class JoinRules:
     most_common: int = 1 << 20
     #: Up to this length, all sets that share a prefix shingle are paired at once.
     short_list: int = 32
-    #: Partners that a set is compared with in one place, and sets that leave a task in one batch.
+    #: Partners that a set is compared with in one place.
     partners_together: int = 256
-    sent_together: int = 128
     #: Rounds in which every set is compared with its next best partner in another component.
     partners: int = 1
     #: Pairs of every set outside a family that are compared before all others, and slots for ids that are needed.
@@ -165,12 +162,15 @@ def _prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], rules: Joi
     return docs.select("text").mapInArrow(run, "shingle long, digest long, size long")
 
 
-def _shared_only(prefixes: DataFrame) -> DataFrame:
-    """Drop repeated rows, and shingles that only one set has in its prefix."""
+def _shared_lists(prefixes: DataFrame, rules: JoinRules) -> DataFrame:
+    """Drop repeated rows, and shingles that only one set has in its prefix; ``long`` marks those of many sets."""
+
+    def out(rows: np.ndarray, is_long: np.ndarray):
+        return pa.RecordBatch.from_arrays([*map(pa.array, rows), pa.array(is_long)], names=["shingle", "digest", "size", "long"])
 
     def run(batches):
-        last = (None, None)  # shingle and set of the row before
-        waiting = None  # the only row of the current shingle so far
+        held = np.zeros((3, 0), np.int64)  # the last list, while it may still turn out to be short
+        last, is_long = (None, None), False  # shingle and set of the row before, and whether its list is a long one
         for batch in batches:
             rows = np.stack([c.to_numpy() for c in batch.columns])
             if not rows.shape[1]:
@@ -178,24 +178,25 @@ def _shared_only(prefixes: DataFrame) -> DataFrame:
             new = np.ones(rows.shape[1], bool)
             new[1:] = (rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1])
             new[0] = last != (rows[0, 0], rows[1, 0])
-            going_on = last[0] == rows[0, 0] and waiting is None
-            last = (rows[0, -1], rows[1, -1])
-            rows = rows[:, new]
-            if waiting is not None:
-                rows = np.concatenate([waiting, rows], axis=1)
+            before, last = last[0], (rows[0, -1], rows[1, -1])
+            rows = np.concatenate([held, rows[:, new]], axis=1)
             if not rows.shape[1]:
                 continue
-            same = rows[0, 1:] == rows[0, :-1]
-            shared = np.zeros(rows.shape[1], bool)
-            shared[1:] |= same
-            shared[:-1] |= same
-            if going_on:
-                shared[0] = True
-            waiting = None if shared[-1] else rows[:, -1:]
-            yield pa.RecordBatch.from_arrays([pa.array(c[shared]) for c in rows], names=batch.schema.names)
+            begin = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+            length = np.diff(np.append(begin, rows.shape[1]))
+            long = length > rules.short_list
+            long[0] |= is_long and before == rows[0, 0]
+            is_long = bool(long[-1])
+            ready = long | (length > 1)
+            ready[-1] = is_long
+            held = rows[:, rows.shape[1] if is_long else begin[-1] :]
+            ready = np.repeat(ready, length)
+            yield out(rows[:, ready], np.repeat(long, length)[ready])
+        if held.shape[1] > 1:
+            yield out(held, np.zeros(held.shape[1], bool))
 
     ordered = prefixes.repartition("shingle").sortWithinPartitions("shingle", "digest")
-    return ordered.mapInArrow(run, prefixes.schema)
+    return ordered.mapInArrow(run, "shingle long, digest long, size long, long boolean")
 
 
 def _possible(both, rules: JoinRules):
@@ -214,6 +215,12 @@ def _comparable(rules: JoinRules):
     return _possible(F.least("kept_a", "kept_b"), rules)
 
 
+def _near(rules: JoinRules):
+    """Whether the sketches of two sets allow a link: the sets differ in at least as many shingles as these in bits."""
+    words = [F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(rules.sketch_words)]
+    return sum(words[1:], words[0]) * (100 + rules.percent) <= (F.col("size_a") + F.col("size_b")) * (100 - rules.percent)
+
+
 def _ends(rows: DataFrame, end: str, *names: str) -> DataFrame:
     return rows.select("shingle", *[F.col(n).alias(f"{n}_{end}") for n in names])
 
@@ -262,101 +269,65 @@ def _grow(parts: DataFrame, links: DataFrame) -> DataFrame:
     return connected_components(links.unionByName(spanning))
 
 
-def _pairs_across(lists: DataFrame, parts: DataFrame, rules: JoinRules) -> DataFrame:
+def _pairs_across(lists: DataFrame, parts: DataFrame, chosen: DataFrame, rules: JoinRules) -> DataFrame:
     """Pairs of sets in different components that share a widespread shingle and may be linked.
 
     ``a`` lies outside the largest component of a shared shingle. Pairs that share a rare shingle as well are
-    among those of the short lists already, so here the widespread ones are all that two prefixes share.
+    among those of the short lists already, so here the widespread ones are all that two prefixes share: at the first
+    one, both have at least as many left as they share. Sets meet only where their sketches allow a link, too.
     """
-    prefixes = lists.groupBy("digest", "size").agg(
-        F.xxhash64("size", F.array_sort(F.collect_set("shingle"))).alias("group"),
-        F.count_if("long").alias("kept"),
-    )
-    members = prefixes.join(parts, prefixes["digest"] == parts["node"], "left").select(
-        "digest", "size", "group", "kept", F.coalesce("component", "digest").alias("component")
-    )
-    members = materialize(members)
-    rows = lists.filter("long").select("shingle", "digest").join(members, "digest")
+    long = lists.filter("long").select("shingle", "digest", "size", F.col("left").alias("kept"))
+    rows = materialize(long.join(parts, long["digest"] == parts["node"], "left").select(
+        "shingle", "digest", "size", "kept", F.coalesce("component", "digest").alias("component")
+    ))
     main = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")
     )
-    groups = rows.groupBy("shingle", "group", "size", "kept").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).join(main.filter("parts > 1"), "shingle").withColumn("outside", F.expr("low <> main OR high <> main"))
-    names = ("group", "size", "kept", "low", "high", "outside")
-    pairs = _ends(groups.filter("outside"), "a", *names).join(_ends(groups, "b", *names), "shingle").filter(
-        "NOT (low_a = high_a AND low_b = high_b AND low_a = low_b)"
-    ).filter("group_a <= group_b OR NOT outside_b").filter(_comparable(rules))
-    # Either group may lie outside in some shingles only, so shared ones are counted without regard to the direction.
-    ends = pairs.select(
-        F.least("group_a", "group_b").alias("low"), F.greatest("group_a", "group_b").alias("high"),
-        F.least("size_a", "size_b").alias("size_a"), F.greatest("size_a", "size_b").alias("size_b"),
-        F.expr("group_a <= group_b").alias("low_outside"), F.expr("group_a > group_b OR outside_b").alias("high_outside"),
-    )
-    counted = ends.groupBy("low", "high", "size_a", "size_b").agg(
-        F.count("*").alias("both"),
-        F.bool_or("low_outside").alias("low_outside"), F.bool_or("high_outside").alias("high_outside"),
-    ).filter(_possible(F.col("both"), rules))
-    counted = counted.select(F.inline(F.array(
-        F.struct(F.col("low").alias("group_a"), F.col("high").alias("group_b"), F.col("low_outside").alias("outside")),
-        F.struct(F.col("high").alias("group_a"), F.col("low").alias("group_b"), F.col("high_outside").alias("outside")),
-    ))).filter("outside").select("group_a", "group_b").distinct()
-    a = members.select(F.col("group").alias("group_a"), F.col("digest").alias("x"), F.col("component").alias("part_x"))
-    b = members.select(F.col("group").alias("group_b"), F.col("digest").alias("y"), F.col("component").alias("part_y"))
-    expanded = counted.join(a, "group_a").join(b, "group_b").filter("part_x <> part_y")
-    return expanded.select(F.col("x").alias("a"), F.col("y").alias("b"))
-
-
-def _send_sets(batches, rules: JoinRules):
-    """The set of every text, once for each place where it is compared. Other texts under the same id are left out."""
-    for batch in batches:
-        for row, end, data, offsets in text_slices(batch.column(0)):
-            hashes, _, size, digest = _shingle_sets(data, offsets, rules)
-            places = batch.column(2).slice(row, end - row)
-            text = np.repeat(np.arange(end - row), places.value_lengths().to_numpy())
-            right = np.flatnonzero((digest == batch.column(1).slice(row, end - row).to_numpy())[text])
-            sets = pa.array([x.tobytes() for x in np.split(hashes, np.cumsum(size)[:-1])], pa.binary())
-            for at in range(0, len(right), rules.sent_together):
-                some = right[at : at + rules.sent_together]
-                place = places.flatten().take(pa.array(some))
-                yield pa.RecordBatch.from_arrays(
-                    [*place.flatten(), pa.array(digest[text[some]]), sets.take(pa.array(text[some]))],
-                    names=["a", "part", "is_partner", "digest", "shingles"],
-                )
+    rows = rows.join(main.filter("parts > 1"), "shingle").withColumn("outside", F.expr("component <> main"))
+    rows = materialize(rows.drop("main", "parts").join(chosen.select("digest", "sketch"), "digest"))
+    names = ("digest", "size", "kept", "component", "outside", "sketch")
+    pairs = _ends(rows.filter("outside"), "a", *names).join(_ends(rows, "b", *names), "shingle").filter(
+        "component_a <> component_b"
+    ).filter("digest_a < digest_b OR NOT outside_b").filter(_comparable(rules)).filter(_near(rules))
+    return pairs.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
 
 
 def _compare_sets(batches, rules: JoinRules):
-    """Pairs that are similar enough; every place holds one set ``a``, then its partners."""
+    """Pairs that are similar enough; every place holds the text of one set ``a``, then those of its partners.
+
+    Other texts under the same id are left out.
+    """
     place, one = None, None
     for batch in batches:
-        a, part, digest = (batch.column(k).to_numpy() for k in (0, 1, 3))
+        a, part, expected = (batch.column(k).to_numpy() for k in (0, 1, 3))
         is_partner = batch.column(2).to_numpy(zero_copy_only=False)
         linked = np.zeros(len(batch), bool)
-        for i in range(len(batch)):
-            other = np.frombuffer(batch.column(4)[i].as_buffer(), np.uint64)
-            if not is_partner[i]:
-                place, one = (a[i], part[i]), other.copy()
-            elif place == (a[i], part[i]):
-                both = len(np.intersect1d(one, other, assume_unique=True))
-                linked[i] = 100 * both >= rules.percent * (len(one) + len(other) - both)
-        yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(digest[linked])], names=["a", "b"])
+        for row, end, data, offsets in text_slices(batch.column(4)):
+            hashes, _, size, digest = _shingle_sets(data, offsets, rules)
+            right = digest == expected[row:end]
+            for i, other in enumerate(np.split(hashes, np.cumsum(size)[:-1]), row):
+                if not right[i - row]:
+                    continue
+                if not is_partner[i]:
+                    place, one = (a[i], part[i]), other.copy()
+                elif place == (a[i], part[i]):
+                    both = len(np.intersect1d(one, other, assume_unique=True))
+                    linked[i] = 100 * both >= rules.percent * (len(one) + len(other) - both)
+        yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(expected[linked])], names=["a", "b"])
 
 
 def _alike(pairs: DataFrame, chosen: DataFrame, rules: JoinRules) -> DataFrame:
     """The pairs whose sketches allow a link: all that are similar enough, and few others unless the sets are large."""
     sketches = chosen.select("digest", "n_shingles", "sketch")
     both = pairs.join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b")
-    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    t = rules.percent
-    return both.filter(apart * (100 + t) <= (F.col("size_a") + F.col("size_b")) * (100 - t)).select("a", "b")
+    return both.filter(_near(rules)).select("a", "b")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, rules: JoinRules) -> DataFrame:
     """The pairs of digests whose sets are similar enough, by exact comparison.
 
-    ``chosen`` names one document for each digest. Pairs whose sketches differ too much go first. Sets are made from its text where
-    it is read, and each travels once to the place where its pairs are compared. A set
+    ``chosen`` names one document for each digest. Pairs whose sketches differ too much go first. The text of each set, which
+    takes less room than the hashes of its shingles, travels once to the place where its pairs are compared. A set
     with very many partners is compared in several places.
     """
     pairs = materialize(_alike(pairs, chosen, rules))
@@ -374,10 +345,8 @@ def _links(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, rules: JoinRule
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(rules.slots)).alias("slot")
     needed = F.broadcast(wanted.select(slot).distinct())  # at most ``slots`` numbers; other texts are not shuffled
     near = docs.withColumn("slot", slot).join(needed, "slot", "left_semi")
-    sets = near.join(wanted, "doc_id").select("text", "digest", "places").mapInArrow(
-        lambda batches: _send_sets(batches, rules),
-        "a long, part long, is_partner boolean, digest long, shingles binary",
-    )
+    sets = near.join(wanted, "doc_id").select("digest", "text", F.explode("places").alias("place"))
+    sets = sets.select("place.*", "digest", "text")
     gathered = sets.repartition("a", "part").sortWithinPartitions("a", "part", "is_partner")
     return gathered.mapInArrow(lambda batches: _compare_sets(batches, rules), "a long, b long")
 
@@ -399,11 +368,12 @@ def similar_documents(
     chosen = materialize(documents.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     ))
-    prefixes = materialize(_shared_only(_prefixes(docs, _common_shingles(survey, rules), rules)))
-    length = prefixes.groupBy("shingle").agg((F.count("*") > rules.short_list).alias("long"))
-    lists = prefixes.join(length, "shingle")
-    widespread = lists.groupBy("digest").agg(F.count_if("long").alias("widespread"), F.count("*").alias("kept"))
-    lists = materialize(lists.join(widespread, "digest"))
+    lists = _shared_lists(_prefixes(docs, _common_shingles(survey, rules), rules), rules)
+    prefix = Window.partitionBy("digest")
+    lists = materialize(lists.select(
+        "*", F.count_if("long").over(prefix).alias("widespread"), F.count("*").over(prefix).alias("kept"),
+        F.count_if("long").over(prefix.orderBy(F.desc("shingle"))).alias("left"),
+    ))
 
     possible, near = _near_pairs(lists, rules)
     possible = materialize(possible)
@@ -412,7 +382,7 @@ def similar_documents(
     for place in range(rules.partners):
         pairs = _apart(partners.filter(F.col("place") == place), parts).distinct()
         parts = _grow(parts, _links(pairs, docs, chosen, rules))
-    across = materialize(_pairs_across(lists, parts, rules))
+    across = materialize(_pairs_across(lists, parts, chosen, rules))
     order = Window.partitionBy("a").orderBy(F.xxhash64("a", "b"))
     first = across.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= rules.first_tries)
     parts = _grow(parts, _links(first.select("a", "b"), docs, chosen, rules))

@@ -90,6 +90,28 @@ def test_one_link_between_two_large_families_is_found(spark):
     assert {r["component_id"] for r in similarity_join.similar_documents(docs, rules=rules).collect()} == {0}
 
 
+def test_unlike_families_with_common_words_are_not_paired(spark, monkeypatch):
+    """Members of both share most of their prefixes, but differ too much for a link."""
+    texts = []
+    for name in "ab":
+        whole = [f"core{k}" for k in range(70)] + [f"{name}{k}" for k in range(30)]
+        texts += [" ".join(whole[: 6 * i] + whole[6 * i + 1 :]) for i in range(15)]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    rules = similarity_join.JoinRules(shingle_words=1, short_list=8)
+    family = {r["digest"]: r["doc_id"] // 15 for r in similarity_join._survey(docs, rules).filter("is_document").collect()}
+    pairs_across, made = similarity_join._pairs_across, []
+
+    def kept(*args):
+        pairs = pairs_across(*args)
+        made.append([(family[r["a"]], family[r["b"]]) for r in pairs.collect()])
+        return pairs
+
+    monkeypatch.setattr(similarity_join, "_pairs_across", kept)
+    got = {r["doc_id"]: r["component_id"] for r in similarity_join.similar_documents(docs, rules=rules).collect()}
+    assert got == {i: i // 15 * 15 for i in range(30)}
+    assert len(made) == 1 and all(a == b for a, b in made[0])
+
+
 def test_empty_table_gives_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert similarity_join.similar_documents(none).count() == 0
