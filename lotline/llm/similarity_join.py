@@ -14,8 +14,8 @@ The join works on distinct sets, not documents: exact copies are one row from th
    lists, two sets make a pair only if their sizes, the rest of their prefixes and their sketches allow a link.
 
 A large family of near copies thus costs a few comparisons per member, and
-still no link between two components is missed. Short sketches of the sets rule out most pairs that are not similar,
-such as documents that share one long passage, before any text travels to the task that compares it.
+still no link between two components is missed. Sketches of the sets, longer ones for large sets, rule out most pairs
+that are not similar, such as documents that share one long passage, before any text travels to the task that compares it.
 """
 
 from __future__ import annotations
@@ -48,10 +48,10 @@ class JoinRules:
     partners_together: int = 256
     #: Rounds in which every set is compared with its next best partner in another component.
     partners: int = 1
-    #: Pairs of every set outside a family that are compared before all others, and slots for ids that are needed.
+    #: Pairs of every set outside a family that are compared before all others, and groups of 64 slots for ids that are needed.
     first_tries: int = 32
     slots: int = 1 << 20
-    #: 64-bit words in the sketch of a set.
+    #: 64-bit words in the short sketch of a set. Sets with more shingles than it has bits get a long one as well.
     sketch_words: int = 16
 
 
@@ -70,16 +70,24 @@ def _shingle_sets(data, offsets, rules: JoinRules) -> tuple[np.ndarray, np.ndarr
     return hashes, text, size, mix(sums[end] - sums[end - size] + size.astype(np.uint64)).view(np.int64)
 
 
-def _sketches(hashes: np.ndarray, text: np.ndarray, texts: int, rules: JoinRules) -> pa.Array:
+def _sketches(hashes: np.ndarray, text: np.ndarray, size: np.ndarray, rules: JoinRules) -> pa.Array:
     """For every set, bits that tell whether an odd number of its shingles fall in a place.
 
-    Two sets differ in at least as many shingles as their sketches differ in bits.
+    Two sets differ in at least as many shingles as their sketches differ in bits. About half of the bits of a short sketch
+    are set once a set is large, whatever it holds; so a long sketch with a bit or more for each shingle follows there.
     """
     words = rules.sketch_words
-    sketch = np.zeros(texts * words, np.uint64)
-    place = (hashes >> np.uint64(6)) % np.uint64(words)
-    np.bitwise_xor.at(sketch, text * words + place.astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
-    return pa.ListArray.from_arrays(pa.array(np.arange(texts + 1, dtype=np.int32) * words), pa.array(sketch.view(np.int64)))
+    doubled = np.ceil(np.log2(np.maximum(size, 1) / (64 * words))).astype(np.int64)
+    long = np.where(doubled > 0, words << np.maximum(doubled, 0), 0)
+    end = np.cumsum(words + long)
+    begin = end - words - long
+    sketch = np.zeros(end[-1] if len(end) else 0, np.uint64)
+    place, bit = hashes >> np.uint64(6), np.uint64(1) << (hashes & np.uint64(63))
+    np.bitwise_xor.at(sketch, begin[text] + (place % np.uint64(words)).astype(np.int64), bit)
+    is_long = long[text] > 0
+    text, place, bit = text[is_long], place[is_long], bit[is_long]
+    np.bitwise_xor.at(sketch, begin[text] + words + (place % long[text].astype(np.uint64)).astype(np.int64), bit)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, end).astype(np.int32)), pa.array(sketch.view(np.int64)))
 
 
 def _survey(docs: DataFrame, rules: JoinRules) -> DataFrame:
@@ -100,7 +108,7 @@ def _survey(docs: DataFrame, rules: JoinRules) -> DataFrame:
                 hashes, text, size, digest = _shingle_sets(data, offsets, rules)
                 nothing = pa.nulls(end - row, pa.int64())
                 document = [batch.column(0).slice(row, end - row), pa.array(size), pa.array(digest)]
-                sketches = _sketches(hashes, text, end - row, rules)
+                sketches = _sketches(hashes, text, size, rules)
                 yield pa.RecordBatch.from_arrays([*document, sketches, nothing, nothing], names=names)
                 held.append(hashes)
                 count += len(hashes)
@@ -215,10 +223,31 @@ def _comparable(rules: JoinRules):
     return _possible(F.least("kept_a", "kept_b"), rules)
 
 
+def _few(different, rules: JoinRules):
+    """Whether two sets can be linked although they differ in so many shingles."""
+    return different * (100 + rules.percent) <= (F.col("size_a") + F.col("size_b")) * (100 - rules.percent)
+
+
 def _near(rules: JoinRules):
-    """Whether the sketches of two sets allow a link: the sets differ in at least as many shingles as these in bits."""
+    """Whether the short sketches of two sets allow a link."""
     words = [F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(rules.sketch_words)]
-    return sum(words[1:], words[0]) * (100 + rules.percent) <= (F.col("size_a") + F.col("size_b")) * (100 - rules.percent)
+    return _few(sum(words[1:], words[0]), rules)
+
+
+def _near_at_length(rules: JoinRules):
+    """Whether the long sketches of two sets allow a link, if both have one.
+
+    Sets that can be linked have sketches of one length, or one is twice as long and its halves are laid over each other.
+    """
+    short = rules.sketch_words
+    words = F.least(F.size("sketch_a"), F.size("sketch_b")) - short
+
+    def folded(sketch: str):
+        halves = F.slice(sketch, short + 1, words), F.slice(sketch, words + short + 1, words)
+        return F.zip_with(*halves, lambda x, y: x.bitwiseXOR(F.coalesce(y, F.lit(0))))
+
+    bits = F.zip_with(folded("sketch_a"), folded("sketch_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return _few(F.aggregate(bits, F.lit(0), lambda total, x: total + x), rules)
 
 
 def _ends(rows: DataFrame, end: str, *names: str) -> DataFrame:
@@ -284,7 +313,8 @@ def _pairs_across(lists: DataFrame, parts: DataFrame, chosen: DataFrame, rules:
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")
     )
     rows = rows.join(main.filter("parts > 1"), "shingle").withColumn("outside", F.expr("component <> main"))
-    rows = materialize(rows.drop("main", "parts").join(chosen.select("digest", "sketch"), "digest"))
+    sketches = chosen.select("digest", F.slice("sketch", 1, rules.sketch_words).alias("sketch"))
+    rows = materialize(rows.drop("main", "parts").join(sketches, "digest"))
     names = ("digest", "size", "kept", "component", "outside", "sketch")
     pairs = _ends(rows.filter("outside"), "a", *names).join(_ends(rows, "b", *names), "shingle").filter(
         "component_a <> component_b"
@@ -317,20 +347,20 @@ def _compare_sets(batches, rules: JoinRules):
 
 
 def _alike(pairs: DataFrame, chosen: DataFrame, rules: JoinRules) -> DataFrame:
-    """The pairs whose sketches allow a link: all that are similar enough, and few others unless the sets are large."""
+    """The pairs whose sketches allow a link: all that are similar enough, and few others."""
     sketches = chosen.select("digest", "n_shingles", "sketch")
     both = pairs.join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b")
-    return both.filter(_near(rules)).select("a", "b")
+    return both.filter(_near(rules)).filter(_near_at_length(rules)).select(pairs.columns)
 
 
 def _links(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, rules: JoinRules) -> DataFrame:
     """The pairs of digests whose sets are similar enough, by exact comparison.
 
-    ``chosen`` names one document for each digest. Pairs whose sketches differ too much go first. The text of each set, which
-    takes less room than the hashes of its shingles, travels once to the place where its pairs are compared. A set
-    with very many partners is compared in several places.
+    ``chosen`` names one document for each digest. The text of each set, which takes less room than the hashes of its
+    shingles, travels once to the place where its pairs are compared. A set with very many partners is compared in
+    several places.
     """
-    pairs = materialize(_alike(pairs, chosen, rules))
+    pairs = materialize(pairs)
     many = pairs.groupBy("a").agg(F.ceil(F.count("*") / rules.partners_together).alias("parts")).filter("parts > 1")
     placed = pairs.join(many, "a", "left").select(
         "a", "b", F.pmod(F.xxhash64("b"), F.coalesce("parts", F.lit(1))).alias("part")
@@ -342,9 +372,11 @@ def _links(pairs: DataFrame, docs: DataFrame, chosen: DataFrame, rules: JoinRule
 
     places = ends("a", False).unionByName(ends("b", True)).groupBy("digest").agg(F.collect_set("place").alias("places"))
     wanted = materialize(chosen.select("digest", "doc_id").join(places, "digest"))
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(rules.slots)).alias("slot")
-    needed = F.broadcast(wanted.select(slot).distinct())  # at most ``slots`` numbers; other texts are not shuffled
-    near = docs.withColumn("slot", slot).join(needed, "slot", "left_semi")
+    slot, bit = F.pmod(F.xxhash64("doc_id"), F.lit(rules.slots)), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(64)).cast("int")
+    # At most ``slots`` rows with a bit for each of their 64 slots; other texts are not shuffled.
+    needed = wanted.select(slot.alias("slot"), bit.alias("bit")).groupBy("slot")
+    needed = needed.agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    near = docs.withColumn("slot", slot).join(F.broadcast(needed), "slot").filter(F.getbit("bits", bit) == 1)
     sets = near.join(wanted, "doc_id").select("digest", "text", F.explode("places").alias("place"))
     sets = sets.select("place.*", "digest", "text")
     gathered = sets.repartition("a", "part").sortWithinPartitions("a", "part", "is_partner")
@@ -376,13 +408,14 @@ def similar_documents(
     ))
 
     possible, near = _near_pairs(lists, rules)
-    possible = materialize(possible)
-    partners = materialize(_ranked(possible, rules.partners).unionByName(_ranked(near, rules.partners)))
+    possible = materialize(_alike(possible, chosen, rules))
+    near = _alike(_ranked(near, rules.partners), chosen, rules)
+    partners = materialize(_ranked(possible, rules.partners).unionByName(near))
     parts = docs.sparkSession.createDataFrame([], "node long, component long")
     for place in range(rules.partners):
         pairs = _apart(partners.filter(F.col("place") == place), parts).distinct()
         parts = _grow(parts, _links(pairs, docs, chosen, rules))
-    across = materialize(_pairs_across(lists, parts, chosen, rules))
+    across = materialize(_alike(_pairs_across(lists, parts, chosen, rules), chosen, rules))
     order = Window.partitionBy("a").orderBy(F.xxhash64("a", "b"))
     first = across.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= rules.first_tries)
     parts = _grow(parts, _links(first.select("a", "b"), docs, chosen, rules))

@@ -112,6 +112,17 @@ def test_unlike_families_with_common_words_are_not_paired(spark, monkeypatch):
     assert len(made) == 1 and all(a == b for a, b in made[0])
 
 
+def test_sketches_tell_large_unlike_sets_apart(spark):
+    """Of long texts, only those that may be linked are compared word by word, also where their sketches differ in length."""
+    texts = [range(2000), range(100, 2200), range(1000, 3100), range(5000, 7000)]
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in t), None, None) for i, t in enumerate(texts)], SCHEMA)
+    rules = similarity_join.JoinRules(shingle_words=1)
+    chosen = similarity_join._survey(docs.select("doc_id", "text"), rules).filter("is_document")
+    digest = {r["doc_id"]: r["digest"] for r in chosen.collect()}
+    pairs = spark.createDataFrame([(digest[a], digest[b]) for a in range(4) for b in range(a)], "a long, b long")
+    assert {tuple(r) for r in similarity_join._alike(pairs, chosen, rules).collect()} == {(digest[1], digest[0])}
+
+
 def test_empty_table_gives_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert similarity_join.similar_documents(none).count() == 0
